@@ -24,7 +24,7 @@ def valid_timestamp(c) -> Column:
     c = _col(c)
     return (
         c.rlike(TIMESTAMP_PATTERN)
-        & F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+        & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
     ) & c.isNotNull()
 
 
@@ -37,7 +37,7 @@ def valid_or_null(c) -> Column:
 def epoch_seconds(c) -> Column:
     """Seconds since 1970-01-01 (UTC, milliseconds kept) of a valid timestamp, else NULL."""
     c = _col(c)
-    day = F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     secs = (
         F.unix_date(day).cast("double") * 86400.0
         + F.substring(c, 12, 2).cast("int") * 3600

@@ -234,6 +234,12 @@ class DumpReader:
     # -- the three reading modes ------------------------------------------
     def records(self, mode: str = "auto", row_tag: str | None = None) -> DataFrame:
         """SourceId, file, rec_no, line_no, tag, attrs for every record under ``mode``."""
+        recs = self.unnumbered_records(mode, row_tag)
+        numbered = number_within(recs, FILE_KEY, ["line_no", "seq"], "line_no", "rec_no")
+        return numbered.select(*FILE_KEY, "rec_no", "line_no", "tag", "attrs")
+
+    def unnumbered_records(self, mode: str = "auto", row_tag: str | None = None) -> DataFrame:
+        """Records under ``mode`` without their rank in the file (no extra pass needed)."""
         if mode == "lines":
             recs = self.line_records()
         elif mode == "document":
@@ -246,8 +252,7 @@ class DumpReader:
                 self.line_records().join(F.broadcast(ok_files), FILE_KEY, "left_anti"))
         else:
             raise ValueError(f"unknown XML reading mode: {mode!r}")
-        numbered = number_within(recs, FILE_KEY, ["line_no", "seq"], "line_no", "rec_no")
-        return numbered.select(*FILE_KEY, "rec_no", "line_no", "tag", "attrs")
+        return recs.select(*FILE_KEY, "line_no", "seq", "tag", "attrs")
 
     def modes(self) -> DataFrame:
         """Per file: the mode auto reading used, its records and the lines it skipped."""
@@ -256,7 +261,7 @@ class DumpReader:
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("kind") == RECORD).alias("line_records"),
             F.count_if(F.col("kind") == "reject").alias("rejected_lines"))
-        auto = self.records("auto").groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("records"))
+        auto = self.unnumbered_records("auto").groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("records"))
         return (
             per_file.join(F.broadcast(status), FILE_KEY, "left")
             .join(auto, FILE_KEY, "left")
