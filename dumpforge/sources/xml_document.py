@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpforge.operators.ordinal import number_within
-from dumpforge.sources.xml_lines import RECORD, classify_lines
+from dumpforge.sources.xml_lines import RECORD, classify_lines, spread
 
 FILE_KEY = ["SourceId", "file"]
 PLACEHOLDER_TAG = "dumpforge_run_of_records"
@@ -140,18 +140,6 @@ def _stream_parse(stream_input: DataFrame) -> DataFrame:
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread the lines over the cores when the scan yields fewer splits than cores.
-
-    A large input already has many splits and is left as it is; a small one
-    stored as a single row group would otherwise be judged by one task.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 class DumpReader:
     """All reading modes over one ``dump_lines`` DataFrame, sharing one line scan.
 
