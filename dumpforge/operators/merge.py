@@ -1,0 +1,89 @@
+"""Upserts into stored tables that are safe to repeat.
+
+A store is a folder of numbered versions (``version=<n>``), each holding the
+whole table and the ids of the batches already merged into it.  A merge
+reads the newest version, skips a batch it has seen, and writes the result
+as the next version; the previous version stays readable until the new one
+is complete, so a failed merge leaves the store as it was.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dumpforge.operators.counts import count_votes
+
+KEY = ["SourceId", "PostId"]
+COUNTS = ["Acceptance", "Upvotes", "Downvotes"]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, store: str) -> list[int]:
+    """Version numbers present in ``store`` (complete ones carry a ``_SUCCESS`` table marker)."""
+    fs, root = _fs(spark, store)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "batches/_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_version(spark: SparkSession, store: str, version: int) -> tuple[DataFrame, set[str]]:
+    base = f"{store}/version={version}"
+    table = spark.read.parquet(f"{base}/table")
+    batches = {r.batch for r in spark.read.parquet(f"{base}/batches").collect()}
+    return table, batches
+
+
+def write_version(store: str, version: int, table: DataFrame, batches: set[str]) -> None:
+    spark = table.sparkSession
+    base = f"{store}/version={version}"
+    table.write.mode("overwrite").parquet(f"{base}/table")
+    spark.createDataFrame([(b,) for b in sorted(batches)], "batch string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{base}/batches")
+
+
+def init_store(store: str, table: DataFrame, batch_id: str = "initial") -> None:
+    """Create a store whose first version is ``table``."""
+    write_version(store, 1, table, {batch_id})
+
+
+def current(spark: SparkSession, store: str) -> DataFrame:
+    v = versions(spark, store)
+    if not v:
+        raise FileNotFoundError(f"no complete version in {store}")
+    return read_version(spark, store, v[-1])[0]
+
+
+def add_vote_counts(stored: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    """Per-post counts summed over a stored table and a batch's counts (full outer by key)."""
+    s = stored.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in COUNTS])
+    b = batch_counts.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in COUNTS])
+    joined = s.join(b, KEY, "full")
+    return joined.select(*KEY, *[
+        (F.coalesce(F.col(f"s_{c}"), F.lit(0)) + F.coalesce(F.col(f"b_{c}"), F.lit(0)))
+        .cast("bigint").alias(c) for c in COUNTS])
+
+
+def merge_vote_counts(spark: SparkSession, store: str, batch_votes: DataFrame,
+                      batch_id: str) -> DataFrame:
+    """Merge one batch of vote rows into the stored per-post counts; a repeat is a no-op."""
+    v = versions(spark, store)
+    table, batches = read_version(spark, store, v[-1])
+    if batch_id in batches:
+        return table
+    merged = add_vote_counts(table, count_votes(batch_votes))
+    write_version(store, v[-1] + 1, merged, batches | {batch_id})
+    return current(spark, store)

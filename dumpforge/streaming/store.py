@@ -1,0 +1,59 @@
+"""Idempotent micro-batch sinks for Structured Streaming queries.
+
+Every micro-batch writes a new numbered version of the target table, named
+after its epoch.  If the query stops and restarts from its checkpoint, a
+replayed epoch finds its version already written and does nothing, so rows
+are neither lost nor counted twice.  Keyed tables are upserted (rows of the
+batch replace rows with the same key); appended tables keep one folder per
+epoch, overwritten on replay.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dumpforge.operators import merge
+
+
+def ensure_store(spark: SparkSession, store: str, schema: str) -> None:
+    """Create version 0 (an empty table of ``schema``) when the store is new."""
+    if not merge.versions(spark, store):
+        merge.write_version(store, 0, spark.createDataFrame([], schema), {"-1"})
+
+
+def upsert_sink(store: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: replace rows with the batch's keys, insert new keys."""
+    key = list(key)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        present = merge.versions(spark, store)
+        target = epoch + 1
+        if target in present:
+            return
+        previous = max(v for v in present if v < target)
+        table, _ = merge.read_version(spark, store, previous)
+        merged = table.join(batch.select(*key), key, "left_anti").unionByName(
+            batch.select(*table.columns))
+        merge.write_version(store, target, merged, {str(epoch)})
+
+    return apply
+
+
+def append_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: write the batch under ``epoch=<n>``, replacing a replay."""
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+    return apply
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All epochs written by an append sink (empty when nothing arrived)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
