@@ -54,6 +54,6 @@ def append_sink(path: str) -> Callable[[DataFrame, int], None]:
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All epochs written by an append sink (empty when nothing arrived)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).drop("epoch")
     except Exception:
         return spark.createDataFrame([], schema)
