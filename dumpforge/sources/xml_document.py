@@ -144,8 +144,8 @@ class DumpReader:
     """All reading modes over one ``dump_lines`` DataFrame, sharing one line scan.
 
     The per-file parse (small: damaged lines and placeholders only) runs once,
-    on first use, and is checkpointed to the session's shared folder so the
-    plans built on it neither repeat it nor lose it with an executor.  Only
+    on first use, and is written as a table in the session's shared folder so
+    the plans built on it neither repeat it nor lose it with an executor.  Only
     the per-file verdicts -- one row per file -- reach the driver.
     """
 
@@ -182,10 +182,7 @@ class DumpReader:
     def _document_parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         if self._parts is not None:
             return self._parts
-        from dumpforge.session import shared_dir
-
-        shared_dir(self.spark)
-        reduced = self._reduced_parse().checkpoint(eager=True)
+        reduced = self._materialize(self._reduced_parse(), "xml-parse")
         verdicts = reduced.where(F.col("kind") == "status").select(
             *FILE_KEY, "well_formed", "exotic").collect()
         exotic = [(r.SourceId, r.file) for r in verdicts if r.exotic]
@@ -193,7 +190,7 @@ class DumpReader:
         status_rows = {(r.SourceId, r.file): (r.well_formed, False) for r in verdicts}
         full = None
         if exotic:
-            full = self._full_parse(exotic).checkpoint(eager=True)
+            full = self._materialize(self._full_parse(exotic), "xml-full-parse")
             for r in full.where(F.col("kind") == "status").collect():
                 status_rows[(r.SourceId, r.file)] = (r.well_formed, True)
         plain_keys = self._keys([k for k, (ok, ex) in status_rows.items() if ok and not ex])
@@ -212,6 +209,14 @@ class DumpReader:
         self._parts = (status, doc_records, self._keys(all_ok))
         return self._parts
 
+    def _materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """Write a parse result once as a table in the shared folder and read it back."""
+        from dumpforge.session import scratch_path
+
+        path = scratch_path(self.spark, label)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _keys(self, keys) -> DataFrame:
         return self.spark.createDataFrame(list(keys), "SourceId string, file string")
 
