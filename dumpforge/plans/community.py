@@ -326,3 +326,33 @@ def site_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(S, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                            ("posts", "questions", "answers", "users", "votes", "comments",
                             "badges")])
+
+
+# Tag counts in plain SQL over the stored tables.
+TAG_COUNTS_SQL = """
+        WITH t AS (SELECT DISTINCT SourceId, Id, unnest(string_split_regex(Tags, '[<>|]')) AS tag
+                   FROM qa_posts WHERE PostTypeId = '1' AND Id IS NOT NULL)
+        SELECT SourceId, tag, count(*) FROM t WHERE tag <> '' GROUP BY ALL"""
+
+# Answers per question in plain SQL over the stored tables.
+ANSWERS_PER_QUESTION_SQL = """
+        WITH q AS (SELECT DISTINCT SourceId, Id FROM qa_posts WHERE PostTypeId = '1' AND Id IS NOT NULL),
+             a AS (SELECT DISTINCT SourceId, Id FROM qa_posts WHERE PostTypeId = '2' AND Id IS NOT NULL),
+             l AS (SELECT DISTINCT p.SourceId, p.Id, p.ParentId FROM qa_posts p
+                   JOIN a ON a.SourceId = p.SourceId AND a.Id = p.Id WHERE p.ParentId IS NOT NULL)
+        SELECT q.SourceId, q.Id, count(l.Id) FROM q LEFT JOIN l
+          ON l.SourceId = q.SourceId AND l.ParentId = q.Id GROUP BY ALL"""
+
+# Vote type distribution in plain SQL over the stored tables.
+VOTE_TYPE_DISTRIBUTION_SQL = """
+        WITH c AS (SELECT SourceId, VoteTypeId, count(*) AS votes FROM qa_votes
+                   GROUP BY SourceId, VoteTypeId)
+        SELECT SourceId, VoteTypeId, votes, votes / sum(votes) OVER (PARTITION BY SourceId)
+        FROM c"""
+
+# Bounty summary in plain SQL over the stored tables.
+BOUNTY_SUMMARY_SQL = """
+        SELECT SourceId, count(*) FILTER (WHERE VoteTypeId = '8'), count(*) FILTER (WHERE VoteTypeId = '9'),
+               sum(CAST(BountyAmount AS BIGINT)) FILTER (WHERE VoteTypeId = '8'
+                   AND regexp_matches(BountyAmount, '^[0-9]+$'))
+        FROM qa_votes WHERE VoteTypeId IN ('8', '9') GROUP BY ALL"""

@@ -241,3 +241,16 @@ def thread_roots_of(posts: DataFrame, max_rounds: int | None = None) -> DataFram
 def thread_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's thread root and depth, following parent links within the site."""
     return thread_roots_of(tables.posts(spark, folder))
+
+
+# Orphan votes in plain SQL over the stored tables.
+ORPHAN_VOTES_SQL = """
+        SELECT v.SourceId, v.Id, v.PostId, v.VoteTypeId FROM qa_votes v
+        WHERE v.PostId IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_posts p WHERE p.SourceId = v.SourceId AND p.Id = v.PostId)"""
+
+# Duplicate user ids in plain SQL over the stored tables.
+DUPLICATE_USER_IDS_SQL = """
+        SELECT SourceId, Id, count(*), count(DISTINCT (SourceId, Id, Reputation, CreationDate,
+               DisplayName, LastAccessDate, Location, Views, AccountId))
+        FROM qa_users WHERE Id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""

@@ -9,35 +9,12 @@ from dumpforge.operators.ranking import top_k_with_ties
 from dumpforge.plans import community, quality
 
 SQL = {
-    "tag_counts": (community.tag_counts, """
-        WITH t AS (SELECT DISTINCT SourceId, Id, unnest(string_split_regex(Tags, '[<>|]')) AS tag
-                   FROM qa_posts WHERE PostTypeId = '1' AND Id IS NOT NULL)
-        SELECT SourceId, tag, count(*) FROM t WHERE tag <> '' GROUP BY ALL"""),
-    "answers_per_question": (community.answers_per_question, """
-        WITH q AS (SELECT DISTINCT SourceId, Id FROM qa_posts WHERE PostTypeId = '1' AND Id IS NOT NULL),
-             a AS (SELECT DISTINCT SourceId, Id FROM qa_posts WHERE PostTypeId = '2' AND Id IS NOT NULL),
-             l AS (SELECT DISTINCT p.SourceId, p.Id, p.ParentId FROM qa_posts p
-                   JOIN a ON a.SourceId = p.SourceId AND a.Id = p.Id WHERE p.ParentId IS NOT NULL)
-        SELECT q.SourceId, q.Id, count(l.Id) FROM q LEFT JOIN l
-          ON l.SourceId = q.SourceId AND l.ParentId = q.Id GROUP BY ALL"""),
-    "vote_type_distribution": (community.vote_type_distribution, """
-        WITH c AS (SELECT SourceId, VoteTypeId, count(*) AS votes FROM qa_votes
-                   GROUP BY SourceId, VoteTypeId)
-        SELECT SourceId, VoteTypeId, votes, votes / sum(votes) OVER (PARTITION BY SourceId)
-        FROM c"""),
-    "orphan_votes": (quality.orphan_votes, """
-        SELECT v.SourceId, v.Id, v.PostId, v.VoteTypeId FROM qa_votes v
-        WHERE v.PostId IS NOT NULL AND NOT EXISTS (
-          SELECT 1 FROM qa_posts p WHERE p.SourceId = v.SourceId AND p.Id = v.PostId)"""),
-    "duplicate_user_ids": (quality.duplicate_user_ids, """
-        SELECT SourceId, Id, count(*), count(DISTINCT (SourceId, Id, Reputation, CreationDate,
-               DisplayName, LastAccessDate, Location, Views, AccountId))
-        FROM qa_users WHERE Id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""),
-    "bounty_summary": (community.bounty_summary, """
-        SELECT SourceId, count(*) FILTER (WHERE VoteTypeId = '8'), count(*) FILTER (WHERE VoteTypeId = '9'),
-               sum(CAST(BountyAmount AS BIGINT)) FILTER (WHERE VoteTypeId = '8'
-                   AND regexp_matches(BountyAmount, '^[0-9]+$'))
-        FROM qa_votes WHERE VoteTypeId IN ('8', '9') GROUP BY ALL"""),
+    "tag_counts": (community.tag_counts, community.TAG_COUNTS_SQL),
+    "answers_per_question": (community.answers_per_question, community.ANSWERS_PER_QUESTION_SQL),
+    "vote_type_distribution": (community.vote_type_distribution, community.VOTE_TYPE_DISTRIBUTION_SQL),
+    "bounty_summary": (community.bounty_summary, community.BOUNTY_SUMMARY_SQL),
+    "orphan_votes": (quality.orphan_votes, quality.ORPHAN_VOTES_SQL),
+    "duplicate_user_ids": (quality.duplicate_user_ids, quality.DUPLICATE_USER_IDS_SQL),
 }
 
 
