@@ -45,20 +45,6 @@ def _groups(spark: SparkSession, rows: DataFrame, salts: int) -> tuple[DataFrame
     return repeated.filter("texts = 1").drop("texts"), stored(spark, exact, "text-groups-exact")
 
 
-def _with_groups(spark: SparkSession, rows: DataFrame, all_rows: DataFrame, salts: int) -> DataFrame:
-    """``all_rows`` (doc_id, digest, text and more) with keep_id and group_size of each row's text."""
-    groups, exact = _groups(spark, rows, salts)
-    if exact is None:
-        found = all_rows.join(groups, "digest", "left")
-    else:
-        by_text = exact.select("digest", "text", F.col("keep_id").alias("k"), F.col("group_size").alias("n"))
-        found = (all_rows.join(groups, "digest", "left").join(by_text, ["digest", "text"], "left")
-                 .withColumn("keep_id", F.coalesce("k", "keep_id"))
-                 .withColumn("group_size", F.coalesce("n", "group_size")).drop("k", "n"))
-    return (found.withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
-            .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long"))))
-
-
 def copy_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 salts: int = 16, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Per row its group of equal texts: doc_id, keep_id, group_size, kept, digest.
@@ -68,25 +54,32 @@ def copy_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
     row without an id is kept only where its whole group has none.
     """
     rows = ids_and_texts(docs, id_col, text_col).withColumn("digest", digest(F.col("text")))
-    found = _with_groups(spark, rows, rows, salts)
-    return found.select("doc_id", "keep_id", "group_size",
-                        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
-
+    groups, exact = _groups(spark, rows, salts)
+    found = rows.join(groups, "digest", "left")
+    if exact is not None:
+        by_text = exact.select("digest", "text", F.col("keep_id").alias("k"), F.col("group_size").alias("n"))
+        found = (found.join(by_text, ["digest", "text"], "left").withColumn("keep_id", F.coalesce("k", "keep_id"))
+                 .withColumn("group_size", F.coalesce("n", "group_size")))
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return found.select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+                        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "digest")
 
-def drop_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                salts: int = 16) -> DataFrame:
-    """``docs`` with one document, that of the largest id, left of each group of equal texts."""
-    rows = ids_and_texts(docs, id_col, text_col).withColumn("digest", sha256(F.col("text")))
-    whole = rows_with_everything(docs, id_col, text_col)
-    kept = _with_groups(spark, rows, whole, salts).filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return kept.select("whole.*")
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 16) -> DataFrame:
+    """One row of ``docs``, that of the largest id, for each different text; rows without an id come last.
 
-def rows_with_everything(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, digest and text beside the whole row as one struct, which keeps its column names apart."""
-    text = F.coalesce(column(docs, text_col), F.lit(""))
-    return docs.select(column(docs, id_col).alias("doc_id"), sha256(text).alias("digest"), text.alias("text"),
-                       F.struct(*[column(docs, c) for c in docs.columns]).alias("whole"))
+    The other columns travel with the texts through the same steps, so that
+    nothing is joined afterwards.
+    """
+    text, others = column(docs, text_col), [c for c in docs.columns if c != text_col]
+    rest = F.struct(text.isNull().alias("no_text"), F.struct(*[column(docs, c) for c in others]).alias("columns"))
+    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.struct(column(docs, id_col).alias("id")).alias("rank"),
+                       rest.alias("rest"))
+    salted = rows.withColumn("digest", F.unhex(sha256(F.col("text")))).withColumn("salt", F.pmod(F.xxhash64("rank"), F.lit(salts)))
+    best = [F.max("rank").alias("rank"), F.max_by("rest", "rank").alias("rest")]
+    kept = salted.groupBy("digest", "salt", "text").agg(*best).groupBy("digest", "text").agg(*best)
+    own_text = F.when(~F.col("rest.no_text"), F.col("text")).alias(text_col)
+    return kept.select(*[own_text if c == text_col else F.col("rest.columns")[c].alias(c) for c in docs.columns])
 
 
 def copy_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,14 @@ probability is divided by the number of strata and rules.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import GAP_BYTES, column, measure_texts, stored, without_ids
+from dumpforge.llm.common import GAP_BYTES, column, measure_texts, stored
 
 SYMBOLS = b"#*$%&|<>"
 #: Bytes that continue a character in UTF-8.
@@ -67,11 +68,16 @@ def _share(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """Per row: doc_id, stratum, counts of its whole text, the rules' shares and base_failed. A null text has no words."""
-    rows = docs.select(column(docs, id_col).alias("doc_id"), column(docs, stratum_col).cast("string").alias("stratum"),
+def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
+             carried: Sequence[str] = ()) -> DataFrame:
+    """Per row: doc_id, stratum, counts of its whole text, the rules' shares and base_failed. A null text has no words.
+
+    The columns ``carried`` follow in a struct ``row``.
+    """
+    row = [F.struct(*[column(docs, c) for c in carried]).alias("row")] if carried else []
+    rows = docs.select(*row, column(docs, id_col).alias("doc_id"), column(docs, stratum_col).cast("string").alias("stratum"),
                        F.coalesce(column(docs, text_col), F.lit("")).alias("text"))
-    return (measure_texts(rows, F.arrow_udf(_count_texts, _COUNTS), "doc_id", "stratum")
+    return (measure_texts(rows, F.arrow_udf(_count_texts, _COUNTS), "doc_id", "stratum", *["row"][:len(row)])
             .withColumn("symbol_share", _share("n_symbols", "word_chars"))
             .withColumn("repeat_share", _share("n_repeat_words", "n_words"))
             .withColumn("dup_line_share", _share("n_dup_lines", "n_lines"))
@@ -122,16 +128,16 @@ def verdicts(measures: DataFrame, cutoffs: list[tuple[str | None, str, float]])
 
 
 def judged(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           stratum_col: str = "lang") -> DataFrame:
-    """The measures and the verdict of every row of ``docs``; texts are read once."""
-    measures = stored(spark, measured(docs, id_col, text_col, stratum_col), "text-measures")
+           stratum_col: str = "lang", carried: Sequence[str] = ()) -> DataFrame:
+    """The measures and the verdict of every row of ``docs``; texts are measured once, and nothing is joined to them."""
+    measures = stored(spark, measured(docs, id_col, text_col, stratum_col, carried), "text-measures")
     return verdicts(measures, choose_cutoffs(measures, labels))
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose id has no rejected text."""
-    return without_ids(docs, judged(spark, docs, labels, id_col, text_col, stratum_col).filter("not kept"), id_col)
+    """The rows of ``docs`` that are kept."""
+    return judged(spark, docs, labels, id_col, text_col, stratum_col, docs.columns).filter("kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
