@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dump timestamp: 2020-01-01T10:00:00.510
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
-DIGITS_PATTERN = r"^[0-9]+$"
-SIGNED_DIGITS_PATTERN = r"^-?[0-9]+$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+SIGNED_DIGITS_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -40,24 +40,25 @@ def versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(found)
 
 
-def read_version(spark: SparkSession, store: str, version: int) -> tuple[DataFrame, set[str]]:
+def read_version(spark: SparkSession, store: str, version: int) -> tuple[DataFrame, DataFrame]:
+    """The table of a version, and the ids (batch) of the batches in it."""
     base = f"{store}/version={version}"
-    table = spark.read.parquet(f"{base}/table")
-    batches = {r.batch for r in spark.read.parquet(f"{base}/batches").collect()}
-    return table, batches
+    return spark.read.parquet(f"{base}/table"), spark.read.parquet(f"{base}/batches")
 
 
-def write_version(store: str, version: int, table: DataFrame, batches: set[str]) -> None:
-    spark = table.sparkSession
+def batch_ids(spark: SparkSession, *ids: str) -> DataFrame:
+    return spark.createDataFrame([(i,) for i in ids], "batch string")
+
+
+def write_version(store: str, version: int, table: DataFrame, batches: DataFrame) -> None:
     base = f"{store}/version={version}"
     table.write.mode("overwrite").parquet(f"{base}/table")
-    spark.createDataFrame([(b,) for b in sorted(batches)], "batch string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{base}/batches")
+    batches.coalesce(1).write.mode("overwrite").parquet(f"{base}/batches")
 
 
 def init_store(store: str, table: DataFrame, batch_id: str = "initial") -> None:
     """Create a store whose first version is ``table``."""
-    write_version(store, 1, table, {batch_id})
+    write_version(store, 1, table, batch_ids(table.sparkSession, batch_id))
 
 
 def current(spark: SparkSession, store: str) -> DataFrame:
@@ -82,8 +83,8 @@ def merge_vote_counts(spark: SparkSession, store: str, batch_votes: DataFrame,
     """Merge one batch of vote rows into the stored per-post counts; a repeat is a no-op."""
     v = versions(spark, store)
     table, batches = read_version(spark, store, v[-1])
-    if batch_id in batches:
+    if not batches.filter(F.col("batch") == batch_id).isEmpty():
         return table
     merged = add_vote_counts(table, count_votes(batch_votes))
-    write_version(store, v[-1] + 1, merged, batches | {batch_id})
+    write_version(store, v[-1] + 1, merged, batches.union(batch_ids(spark, batch_id)))
     return current(spark, store)

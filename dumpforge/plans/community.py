@@ -59,7 +59,7 @@ def accepted_answer_check_of(posts: DataFrame) -> DataFrame:
                          & F.col("AcceptedAnswerId").isNotNull()) \
         .select(S, F.col("Id").alias("QuestionId"), "AcceptedAnswerId").distinct()
     per_id = posts.where(F.col("Id").isNotNull()).groupBy(S, F.col("Id").alias("AcceptedAnswerId")) \
-        .agg(F.max(F.col("PostTypeId") == ANSWER_TYPE).alias("is_answer"))
+        .agg(F.max(F.coalesce(F.col("PostTypeId") == ANSWER_TYPE, F.lit(False))).alias("is_answer"))
     answered = posts.where((F.col("PostTypeId") == ANSWER_TYPE) & F.col("Id").isNotNull()
                            & F.col("ParentId").isNotNull()) \
         .select(S, F.col("Id").alias("AcceptedAnswerId"), F.col("ParentId").alias("QuestionId"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dumpforge.functions import links as L
-from dumpforge.session import scratch_path
+from dumpforge.session import scratch_path, stored
 from dumpforge.sources import tables
 from dumpforge.sources.html_anchors import html_anchors
 
+LOG = logging.getLogger(__name__)
 MANIFEST_HEADER = ("Download Links", "Platform Name")
 
 
@@ -33,7 +36,7 @@ def build_manifest(pages: DataFrame, base: str = L.ARCHIVE_HOST,
                           L.platform_name(url).alias("platform_name"))
 
 
-def take_until_prefix(manifest: DataFrame, prefix: str = L.STOP_PREFIX) -> DataFrame:
+def take_until_prefix(manifest: DataFrame, prefix: str | None = None) -> DataFrame:
     """Manifest rows before the first one whose platform_name starts with ``prefix``.
 
     The stop position is one scalar, found by an aggregate and applied as a
@@ -65,7 +68,7 @@ def write_manifest(manifest: DataFrame, path: str) -> str:
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
-        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
@@ -81,7 +84,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.schema(schema)
         .option("header", True).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).option("emptyValue", "")
+        .option("multiLine", True)
+        # An empty field is NULL and a quoted one is '': the reader must not take '' for its sign of NULL.
+        .option("nullValue", "\x00")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .withColumn("_order", F.monotonically_increasing_id())
@@ -132,30 +137,33 @@ def platform_name(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "pos", "url", L.platform_name(F.col("url")).alias("name"))
 
 
-def link_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The download manifest of the stored index pages."""
-    return build_manifest(tables.index_pages(spark, folder))
+def link_manifest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The download manifest of the stored index pages, written as one CSV file; logs the number of links."""
+    manifest = stored(spark, build_manifest(tables.index_pages(spark, folder)), "links")
+    path = write_manifest(manifest, out_path or scratch_path(spark, "manifest"))
+    LOG.info("%d download links written to %s", manifest.count(), path)
+    return manifest
 
 
 def link_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of manifest rows over all pages (0 when there are none)."""
-    return link_manifest(spark, folder).agg(F.count(F.lit(1)).alias("links"))
+    return build_manifest(tables.index_pages(spark, folder)).agg(F.count(F.lit(1)).alias("links"))
 
 
 def sites_until_prefix(spark: SparkSession, folder: str, prefix: str = L.STOP_PREFIX) -> DataFrame:
     """Manifest rows before the first site name starting with ``prefix``."""
-    return take_until_prefix(link_manifest(spark, folder), prefix)
+    return take_until_prefix(build_manifest(tables.index_pages(spark, folder)), prefix)
 
 
 def archive_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Archive URL, archive path and dump folder of every manifest site."""
-    return archive_locations_of(link_manifest(spark, folder))
+    return archive_locations_of(build_manifest(tables.index_pages(spark, folder)))
 
 
 def duplicate_manifest_links(spark: SparkSession, folder: str) -> DataFrame:
     """Download links listed more than once, with the count and their first position."""
     return (
-        link_manifest(spark, folder)
+        build_manifest(tables.index_pages(spark, folder))
         .groupBy("download_links")
         .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("page_id", "pos")).alias("first"))
         .where(F.col("times") >= 2)
@@ -166,5 +174,5 @@ def duplicate_manifest_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the manifest as CSV, then read it back with its schema and row order."""
-    path = write_manifest(link_manifest(spark, folder), scratch_path(spark, "manifest"))
+    path = write_manifest(build_manifest(tables.index_pages(spark, folder)), scratch_path(spark, "manifest"))
     return read_manifest(spark, path)

@@ -140,12 +140,12 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Per site and column: rows, non-NULL values, distinct values and empty strings.
 
     The table is unpivoted to (site, column, value) and counted per distinct
-    value first, so the shuffle carries one row per distinct value; values
-    longer than 64 characters travel as a SHA-256 digest of their text.
+    value first, so the shuffle carries one row per distinct value, as a
+    SHA-256 digest of its text.
     """
     cols = [c for c in df.columns if c != S]
     value = F.col("_v")
-    key = F.when(F.length(value) > 64, F.concat(F.lit("#"), F.sha2(value, 256))).otherwise(value)
+    key = F.unhex(F.sha2(value, 256))
     stacked = df.select(S, F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("_v")) for c in cols]))
         .alias("_cv")).select(S, "_cv.col", F.col("_cv._v").alias("_v"))
@@ -192,7 +192,7 @@ def merge_user_snapshots(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     return latest_users(stored.unionByName(snapshots.select(*stored.columns)))
 
 
-def thread_roots_of(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def thread_roots_of(posts: DataFrame) -> DataFrame:
     """Root and depth of every post by pointer jumping (NULL for posts on a cycle).
 
     Each round doubles the distance every pointer covers, so a thread of depth
@@ -220,10 +220,8 @@ def thread_roots_of(posts: DataFrame, max_rounds: int | None = None) -> DataFram
     state = state.join(term, [S, "ptr"], "left").select(
         S, "PostId", "ptr", "dist", F.coalesce(F.col("_t"), F.lit(False)).alias("done")) \
         .checkpoint()
-    if max_rounds is None:
-        largest = parent.groupBy(S).count().agg(F.max("count")).first()[0] or 1
-        max_rounds = int(math.ceil(math.log2(max(largest, 2)))) + 1
-    for _ in range(max_rounds):
+    largest = parent.groupBy(S).count().agg(F.max("count")).first()[0] or 1
+    for _ in range(int(math.ceil(math.log2(max(largest, 2)))) + 1):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         hop = state.select(S, F.col("PostId").alias("ptr"), F.col("ptr").alias("_ptr"),

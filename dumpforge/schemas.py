@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-# Attributes each dump table needs for the post table; every value is text.
-POSTS_COLUMNS = ("Id", "PostTypeId", "ParentId", "CreationDate", "ViewCount", "OwnerUserId", "Tags")
-USERS_COLUMNS = ("Id", "Reputation", "CreationDate", "LastAccessDate")
-VOTES_COLUMNS = ("PostId", "VoteTypeId")
-COMMENTS_COLUMNS = ("PostId",)
-BADGES_COLUMNS = ("Id", "UserId")
-
 # Full attribute lists of the five stored dump tables (besides SourceId).
 TABLE_COLUMNS = {
     "posts": ("Id", "PostTypeId", "AcceptedAnswerId", "ParentId", "CreationDate", "ViewCount",

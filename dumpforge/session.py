@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -40,11 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state write below this folder, which a
     cluster points at shared storage.  When the setting is unset (a local run
     or a test) a fresh temporary folder is created and recorded in the
-    session, so later calls agree.
+    session, so later calls agree.  On a cluster the setting is required, since a
+    machine's own folder is out of the other machines' reach.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not path:
         path = tempfile.mkdtemp(prefix="dumpforge-")
         spark.conf.set("spark.checkpoint.dir", path)
@@ -57,10 +59,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, and safe when executors are lost."""
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -33,6 +33,7 @@ def write_post_table_csv(post_table: DataFrame, path: str) -> str:
     """Write one CSV folder per SourceId below ``path``, replacing only those sites."""
     (
         post_table.select(*POST_TABLE_COLUMNS, F.col("SourceId").alias(SITE_COLUMN))
+        .hint("rebalance", SITE_COLUMN)  # few files per site, and large sites still split
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
@@ -42,6 +43,13 @@ def write_post_table_csv(post_table: DataFrame, path: str) -> str:
     return path
 
 
+def write_empty_site_csv(spark: SparkSession, path: str, site: str) -> None:
+    """Replace the output of a site that has no posts any more by a file with the header alone."""
+    schema = ", ".join(f"`{c}` string" for c in POST_TABLE_COLUMNS)
+    folder = f"{SITE_COLUMN}={spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(site)}"
+    spark.createDataFrame([], schema).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/{folder}")
+
+
 def read_post_table_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read written post-table CSV back, every column as text (empty fields as NULL)."""
     schema = ", ".join(f"`{c}` string" for c in POST_TABLE_COLUMNS) + f", `{SITE_COLUMN}` string"

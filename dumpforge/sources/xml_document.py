@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpforge.operators.ordinal import number_within
-from dumpforge.sources.xml_lines import RECORD, classify_lines, spread
+from dumpforge.session import stored
+from dumpforge.sources.xml_lines import RECORD, REJECT, classify_lines, spread
 
 FILE_KEY = ["SourceId", "file"]
 PLACEHOLDER_TAG = "dumpforge_run_of_records"
@@ -143,30 +144,49 @@ def _stream_parse(stream_input: DataFrame) -> DataFrame:
 class DumpReader:
     """All reading modes over one ``dump_lines`` DataFrame, sharing one line scan.
 
-    The per-file parse (small: damaged lines and placeholders only) runs once,
-    on first use, and is written as a table in the session's shared folder so
-    the plans built on it neither repeat it nor lose it with an executor.  Only
-    the per-file verdicts -- one row per file -- reach the driver.
+    The lines are judged once, on first use, and written as a table in the
+    session's shared folder, from which every mode, table and report is derived.
+    So is the parse of each file's other lines.  Only the per-file verdicts --
+    one row per file -- reach the driver.
     """
 
     def __init__(self, lines: DataFrame):
         self.spark = lines.sparkSession
-        self.lines = spread(lines.select("SourceId", "file", "line_no", "line"))
-        self.classified = classify_lines(self.lines)
+        self.lines = lines.select("SourceId", "file", "line_no", "line")
+        self._classified = None
         self._parts = None
 
     # -- building blocks -------------------------------------------------
+    @property
+    def classified(self) -> DataFrame:
+        """SourceId, file, line_no, kind, and tag and attrs of records.
+
+        ``text`` is the line where the parser must see it: where it is no record,
+        or holds what could end a comment or CDATA section around it.
+        """
+        if self._classified is None:
+            judged = classify_lines(spread(self.lines))
+            is_record = F.col("kind") == RECORD
+            seen = ~is_record | F.col("line").contains("-->") | F.col("line").contains("]]>")
+            self._classified = stored(self.spark, judged.select(
+                *FILE_KEY, "line_no", "kind", F.when(is_record, F.col("tag")).alias("tag"),
+                F.when(is_record, F.col("attrs")).alias("attrs"), F.when(seen, F.col("line")).alias("text")), "xml-lines")
+        return self._classified
+
     def line_records(self) -> DataFrame:
         """Records of the line scan: SourceId, file, line_no, seq (0), tag, attrs."""
-        return self.classified.where(F.col("kind") == RECORD).select(
+        return self._records_of(self.classified)
+
+    @staticmethod
+    def _records_of(classified: DataFrame) -> DataFrame:
+        return classified.where(F.col("kind") == RECORD).select(
             *FILE_KEY, "line_no", F.lit(0).alias("seq"), "tag", "attrs")
 
     def _reduced_parse(self) -> DataFrame:
-        other = self.classified.where(F.col("kind") != RECORD).select(
-            *FILE_KEY, "line_no", F.col("line").alias("text"),
-            F.lit(False).alias("is_placeholder"))
+        other = self.classified.where(F.col("text").isNotNull()).select(
+            *FILE_KEY, "line_no", "text", F.lit(False).alias("is_placeholder"))
         after_other = other.select(*FILE_KEY, (F.col("line_no") + 1).alias("line_no"))
-        records = self.classified.where(F.col("kind") == RECORD).select(*FILE_KEY, "line_no")
+        records = self.classified.where(F.col("text").isNull()).select(*FILE_KEY, "line_no")
         run_starts = records.join(after_other, [*FILE_KEY, "line_no"], "left_semi").unionByName(
             records.where(F.col("line_no") <= 1))
         placeholders = run_starts.select(*FILE_KEY, "line_no", F.lit(PLACEHOLDER).alias("text"),
@@ -175,14 +195,14 @@ class DumpReader:
 
     def _full_parse(self, files: list[tuple[str, str]]) -> DataFrame:
         chosen = self.spark.createDataFrame(files, "SourceId string, file string")
-        picked = self.lines.join(F.broadcast(chosen), FILE_KEY, "left_semi")
+        picked = self.lines.join(chosen, FILE_KEY, "left_semi")
         return _stream_parse(picked.select(*FILE_KEY, "line_no", F.col("line").alias("text"),
                                            F.lit(False).alias("is_placeholder")))
 
     def _document_parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         if self._parts is not None:
             return self._parts
-        reduced = self._materialize(self._reduced_parse(), "xml-parse")
+        reduced = stored(self.spark, self._reduced_parse(), "xml-parse")
         verdicts = reduced.where(F.col("kind") == "status").select(
             *FILE_KEY, "well_formed", "exotic").collect()
         exotic = [(r.SourceId, r.file) for r in verdicts if r.exotic]
@@ -190,33 +210,25 @@ class DumpReader:
         status_rows = {(r.SourceId, r.file): (r.well_formed, False) for r in verdicts}
         full = None
         if exotic:
-            full = self._materialize(self._full_parse(exotic), "xml-full-parse")
+            full = stored(self.spark, self._full_parse(exotic), "xml-full-parse")
             for r in full.where(F.col("kind") == "status").collect():
                 status_rows[(r.SourceId, r.file)] = (r.well_formed, True)
         plain_keys = self._keys([k for k, (ok, ex) in status_rows.items() if ok and not ex])
         found = reduced.where(F.col("kind") == "record").select(*cols).join(
-            F.broadcast(plain_keys), FILE_KEY, "left_semi")
+            plain_keys, FILE_KEY, "left_semi")
         if full is not None:
             exotic_keys = self._keys([k for k, (ok, ex) in status_rows.items() if ok and ex])
             found = found.unionByName(full.where(F.col("kind") == "record").select(*cols).join(
-                F.broadcast(exotic_keys), FILE_KEY, "left_semi"))
+                exotic_keys, FILE_KEY, "left_semi"))
         status = self.spark.createDataFrame(
             [(k[0], k[1], ok, ex) for k, (ok, ex) in status_rows.items()],
             "SourceId string, file string, well_formed boolean, exotic boolean")
         all_ok = [k for k, (ok, ex) in status_rows.items() if ok]
-        doc_records = self.line_records().join(
-            F.broadcast(plain_keys), FILE_KEY, "left_semi").unionByName(found)
+        doc_records = self._records_of(self.classified.where(F.col("text").isNull())).join(
+            plain_keys, FILE_KEY, "left_semi").unionByName(found)
         self._parts = (status, doc_records, self._keys(all_ok))
         return self._parts
 
-    def _materialize(self, df: DataFrame, label: str) -> DataFrame:
-        """Write a parse result once as a table in the shared folder and read it back."""
-        from dumpforge.session import scratch_path
-
-        path = scratch_path(self.spark, label)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
     def _keys(self, keys) -> DataFrame:
         return self.spark.createDataFrame(list(keys), "SourceId string, file string")
 
@@ -242,11 +254,16 @@ class DumpReader:
         elif mode == "auto":
             _, doc_records, ok_files = self._document_parts()
             recs = doc_records.unionByName(
-                self.line_records().join(F.broadcast(ok_files), FILE_KEY, "left_anti"))
+                self.line_records().join(ok_files, FILE_KEY, "left_anti"))
         else:
             raise ValueError(f"unknown XML reading mode: {mode!r}")
         return recs.select(*FILE_KEY, "line_no", "seq", "tag", "attrs")
 
+    def skipped_lines(self) -> DataFrame:
+        """SourceId, file and line_no of the rejected lines of files that were read line by line."""
+        by_line = self.file_status().where(~F.col("well_formed")).select(*FILE_KEY)
+        return self.classified.where(F.col("kind") == REJECT).join(by_line, FILE_KEY, "left_semi").select(*FILE_KEY, "line_no")
+
     def modes(self) -> DataFrame:
         """Per file: the mode auto reading used, its records and the lines it skipped."""
         status, _, _ = self._document_parts()
@@ -256,7 +273,7 @@ class DumpReader:
             F.count_if(F.col("kind") == "reject").alias("rejected_lines"))
         auto = self.unnumbered_records("auto").groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("records"))
         return (
-            per_file.join(F.broadcast(status), FILE_KEY, "left")
+            per_file.join(status, FILE_KEY, "left")
             .join(auto, FILE_KEY, "left")
             .select(*FILE_KEY,
                     F.when(F.col("well_formed"), F.lit("document")).otherwise(

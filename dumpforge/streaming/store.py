@@ -1,9 +1,9 @@
 """Idempotent micro-batch sinks for Structured Streaming queries.
 
-Every micro-batch writes a new numbered version of the target table, named
-after its epoch.  If the query stops and restarts from its checkpoint, a
-replayed epoch finds its version already written and does nothing, so rows
-are neither lost nor counted twice.  Keyed tables are upserted (rows of the
+Every micro-batch writes a new numbered version of the target table, which
+records the query and epoch it came from.  If the query stops and restarts from
+its checkpoint, a replayed epoch replaces its own version, so rows are neither
+lost nor counted twice.  Keyed tables are upserted (rows of the
 batch replace rows with the same key); appended tables keep one folder per
 epoch, overwritten on replay.
 """
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dumpforge.operators import merge
 
@@ -20,7 +22,7 @@ from dumpforge.operators import merge
 def ensure_store(spark: SparkSession, store: str, schema: str) -> None:
     """Create version 0 (an empty table of ``schema``) when the store is new."""
     if not merge.versions(spark, store):
-        merge.write_version(store, 0, spark.createDataFrame([], schema), {"-1"})
+        merge.write_version(store, 0, spark.createDataFrame([], schema), merge.batch_ids(spark, "none"))
 
 
 def upsert_sink(store: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -29,15 +31,18 @@ def upsert_sink(store: str, key: Sequence[str]) -> Callable[[DataFrame, int], No
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        present = merge.versions(spark, store)
-        target = epoch + 1
-        if target in present:
-            return
-        previous = max(v for v in present if v < target)
-        table, _ = merge.read_version(spark, store, previous)
-        merged = table.join(batch.select(*key), key, "left_anti").unionByName(
-            batch.select(*table.columns))
-        merge.write_version(store, target, merged, {str(epoch)})
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"{query}:{epoch}"
+        newest = merge.versions(spark, store)[-1]
+        table, done = merge.read_version(spark, store, newest)
+        if not done.filter(F.col("batch") == batch_id).isEmpty():
+            # The last batch again, after a stop before its commit: write its version anew.
+            newest -= 1
+            table, _ = merge.read_version(spark, store, newest)
+        new, old = batch.select(*table.columns).alias("new"), table.alias("old")
+        same = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in key]
+        merged = old.join(new, same, "left_anti").unionByName(new)
+        merge.write_version(store, newest + 1, merged, merge.batch_ids(spark, batch_id))
 
     return apply
 
@@ -55,5 +60,7 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All epochs written by an append sink (empty when nothing arrived)."""
     try:
         return spark.read.schema(schema).parquet(path).drop("epoch")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
