@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dumpforge.session import scratch_path
-
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 GAP_BYTES = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]++"
@@ -33,13 +31,6 @@ def measure_texts(docs: DataFrame, measure, *keep: str) -> DataFrame:
     return docs.select(*keep, once(F.col("text").cast("binary")).alias("_m")).select(*keep, "_m.*")
 
 
-def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: computed once, and safe when executors are lost."""
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not among the ids of ``dropped``; rows without an id stay."""
     gone = dropped.select(F.col("doc_id").alias("_dropped_id"))

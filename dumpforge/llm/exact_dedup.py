@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import column, ids_and_texts, stored
+from dumpforge.llm.common import column, ids_and_texts
+from dumpforge.session import stored
 
 
 def sha256(text: Column) -> Column:

@@ -12,13 +12,13 @@ documents come first in a block, so that mostly a short one stays open.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import WORD, column, stored
+from dumpforge.llm.common import WORD, column
+from dumpforge.session import stored
 
 #: Documents that are settled together; a task holds one such block at a time.
 BLOCK = 64

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import GAP_BYTES, column, measure_texts, stored
+from dumpforge.llm.common import GAP_BYTES, column, measure_texts
+from dumpforge.session import stored
 
 SYMBOLS = b"#*$%&|<>"
 #: Bytes that continue a character in UTF-8.

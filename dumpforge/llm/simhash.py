@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import ids_and_texts, measure_texts, stored, without_ids
+from dumpforge.llm.common import ids_and_texts, measure_texts, without_ids
 from dumpforge.llm.components import connected_components
+from dumpforge.session import stored
 
 SHINGLE = 3
 MAX_DISTANCE = 2
