@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpforge.functions.text import valid_timestamp
-from dumpforge.schemas import TABLE_COLUMNS
 from dumpforge.session import shared_dir
 from dumpforge.sources import tables
 
