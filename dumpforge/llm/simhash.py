@@ -88,7 +88,7 @@ def close_fingerprints(spark: SparkSession, fingerprints: DataFrame, max_distanc
     pieces = max_distance // 2 + 1
     # As many tasks as for any shuffle: the few bytes of a fingerprint become many rows.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = fingerprints.select("fp").repartition(tasks, "fp").distinct()
+    distinct = fingerprints.select("fp").distinct().repartition(tasks, "fp")
     variants = distinct.select("fp", _variants(_segments(range(BITS), pieces)).alias("key"))
     shared = stored(spark, variants.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
                     .filter("n > 1"), "shared-variants")
