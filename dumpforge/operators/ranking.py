@@ -33,3 +33,15 @@ def top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value_col: str, k:
         .where(F.col("_greater") < k) \
         .select(*group_cols, value_col, (F.col("_greater") + 1).cast("int").alias(rank_col))
     return values.join(ranked, [*group_cols, value_col])
+
+
+def rank_in_group(df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str = "rank") -> DataFrame:
+    """All rows with 1 plus the number of rows of their group that have a greater value (no NULL values).
+
+    The running count is taken over a group's distinct values, not over its rows.
+    """
+    group_cols = list(group_cols)
+    above = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, value_col, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(rank_col))
+    return df.join(ranks, [*group_cols, value_col])

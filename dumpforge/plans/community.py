@@ -40,6 +40,12 @@ def answer_links(posts: DataFrame) -> DataFrame:
     return links.join(answer_ids(posts), [S, "AnswerId"], "left_semi")
 
 
+def question_answer_links(posts: DataFrame) -> DataFrame:
+    """Distinct (SourceId, AnswerId, QuestionId): the parent links that lead to a question."""
+    return answer_links(posts).select(S, "AnswerId", F.col("ParentId").alias("QuestionId")) \
+        .join(question_ids(posts), [S, "QuestionId"], "left_semi")
+
+
 def question_tags(posts: DataFrame) -> DataFrame:
     """Distinct (SourceId, QuestionId, tag) of question rows."""
     q = posts.where((F.col("PostTypeId") == QUESTION_TYPE) & F.col("Id").isNotNull())
@@ -94,8 +100,7 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
 def question_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each (answer, question) parent link to a real question, flagged when accepted."""
     posts = tables.posts(spark, folder)
-    pairs = answer_links(posts).select(S, "AnswerId", F.col("ParentId").alias("QuestionId")) \
-        .join(question_ids(posts), [S, "QuestionId"], "left_semi")
+    pairs = question_answer_links(posts)
     accepted = posts.where(F.col("Id").isNotNull() & F.col("AcceptedAnswerId").isNotNull()) \
         .select(S, F.col("Id").alias("QuestionId"), F.col("AcceptedAnswerId").alias("AnswerId"),
                 F.lit(True).alias("accepted")).distinct()
@@ -295,15 +300,17 @@ def votes_before_post(spark: SparkSession, folder: str) -> DataFrame:
         .select(S, "VoteId", "PostId", "vote_day", "post_day")
 
 
+def active_months(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """(SourceId, user, month) of every post or comment with a user and a valid date, repeats included."""
+    dated = [rows.select(S, F.col(user).alias("user"), F.substring(valid_or_null("CreationDate"), 1, 7).alias("month"))
+             for rows, user in ((posts, "OwnerUserId"), (comments, "UserId"))]
+    return dated[0].unionByName(dated[1]).where(F.col("user").isNotNull() & F.col("month").isNotNull())
+
+
 def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and month: distinct users who posted or commented with a valid date."""
-    posts = tables.posts(spark, folder).select(
-        S, F.col("OwnerUserId").alias("user"), valid_or_null("CreationDate").alias("d"))
-    comments = tables.comments(spark, folder).select(
-        S, F.col("UserId").alias("user"), valid_or_null("CreationDate").alias("d"))
-    active = posts.unionByName(comments).where(F.col("user").isNotNull() & F.col("d").isNotNull())
-    return active.groupBy(S, F.substring("d", 1, 7).alias("month")).agg(
-        F.count_distinct("user").alias("users"))
+    return active_months(tables.posts(spark, folder), tables.comments(spark, folder)) \
+        .groupBy(S, "month").agg(F.count_distinct("user").alias("users"))
 
 
 def site_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.functions.text import digits_value
+from dumpforge.functions.text import digits_value, tag_list
 from dumpforge.plans.community import question_tags
 from dumpforge.schemas import QUESTION_TYPE
 from dumpforge.sources import tables
@@ -24,7 +24,8 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Per site with tagged questions: estimated number of distinct tags."""
-    return question_tags(tables.posts(spark, folder)).groupBy(S).agg(
+    questions = tables.posts(spark, folder).where((F.col("PostTypeId") == QUESTION_TYPE) & F.col("Id").isNotNull())
+    return questions.select(S, F.explode(tag_list("Tags")).alias("tag")).groupBy(S).agg(
         F.approx_count_distinct("tag", DISTINCT_RSD).cast("double").alias("distinct_tags"))
 
 

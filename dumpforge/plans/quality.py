@@ -76,8 +76,13 @@ def dangling_parents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_ids(df: DataFrame) -> DataFrame:
-    """Ids on two or more rows of a site: rows and distinct versions (NULL equals NULL)."""
-    versions = df.where(F.col("Id").isNotNull()).groupBy(*df.columns).agg(
+    """Ids on two or more rows of a site: rows and distinct versions (NULL equals NULL).
+
+    Versions are told apart by a digest of the whole row, in which NULL columns
+    are absent, so that long texts are not shuffled.
+    """
+    version = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+    versions = df.where(F.col("Id").isNotNull()).groupBy(S, "Id", version.alias("_version")).agg(
         F.count(F.lit(1)).alias("_copies"))
     return versions.groupBy(S, "Id").agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")) \
@@ -104,12 +109,11 @@ def null_key_report(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for table in dict.fromkeys(t for t, _ in NULL_CHECKED):
         cols = [c for t, c in NULL_CHECKED if t == table]
-        agg = tables.read_table(spark, folder, table).groupBy(S).agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            parts.append(agg.select(F.lit(table).alias("tbl"), F.lit(c).alias("col"), S, "rows",
-                                    F.col(c).alias("null_rows")))
+        counts = tables.read_table(spark, folder, table).groupBy(S).agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        lines = counts.select(S, "rows", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("col"), F.col(c).alias("null_rows")) for c in cols])))
+        parts.append(lines.select(F.lit(table).alias("tbl"), "col", S, "rows", "null_rows"))
     return _unpivot_report(parts)
 
 
@@ -118,20 +122,16 @@ def date_validation(spark: SparkSession, folder: str, start: str = PERIOD_START,
     """Per date column and site: NULLs, invalid values, and valid values outside the period."""
     parts = []
     for table in dict.fromkeys(t for t, _ in DATE_CHECKED):
-        cols = [c for t, c in DATE_CHECKED if t == table]
-        aggs = []
-        for c in cols:
-            v = F.col(c)
-            ok = valid_timestamp(v)
-            aggs += [F.count_if(v.isNull()).alias(f"{c}__nulls"),
-                     F.count_if(v.isNotNull() & ~ok).alias(f"{c}__invalid"),
-                     F.count_if(ok & ((v < start) | (v >= end))).alias(f"{c}__outside")]
-        agg = tables.read_table(spark, folder, table).groupBy(S).agg(*aggs)
-        for c in cols:
-            parts.append(agg.select(F.lit(table).alias("tbl"), F.lit(c).alias("col"), S,
-                                    F.col(f"{c}__nulls").alias("nulls"),
-                                    F.col(f"{c}__invalid").alias("invalid"),
-                                    F.col(f"{c}__outside").alias("outside")))
+        counts = []
+        for c in (c for t, c in DATE_CHECKED if t == table):
+            v, ok = F.col(c), valid_timestamp(c)
+            counts.append(F.struct(
+                F.lit(c).alias("col"), F.count_if(v.isNull()).alias("nulls"),
+                F.count_if(v.isNotNull() & ~ok).alias("invalid"),
+                F.count_if(ok & ((v < start) | (v >= end))).alias("outside")))
+        lines = tables.read_table(spark, folder, table).groupBy(S).agg(F.array(*counts).alias("counts"))
+        parts.append(lines.select(S, F.inline("counts")).select(
+            F.lit(table).alias("tbl"), "col", S, "nulls", "invalid", "outside"))
     return _unpivot_report(parts)
 
 

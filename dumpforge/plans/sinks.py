@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dumpforge.plans.post_table import post_table
 from dumpforge.schemas import POST_TABLE_COLUMNS
 from dumpforge.session import scratch_path
-from dumpforge.sources.csv_sink import read_post_table_csv, write_post_table_csv
+from dumpforge.sources.csv_sink import SITE_COLUMN, read_post_table_csv, site_folder, write_post_table_csv
 
 
 def post_table_sink(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -17,13 +17,22 @@ def post_table_sink(spark: SparkSession, folder: str, out_path: str | None = Non
     return read_post_table_csv(spark, path)
 
 
-def refresh_sites(stored: DataFrame, fresh: DataFrame, sites: list[str]) -> DataFrame:
-    """The stored post table with the rows of ``sites`` replaced by ``fresh``'s rows.
+def read_stored_post_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored post table of all sites."""
+    return spark.read.parquet(path).select(*POST_TABLE_COLUMNS)
 
-    Rows of other sites pass through untouched; a site in ``sites`` without
-    fresh rows ends with none.  Applying the same refresh twice gives the
-    same table.
+
+def refresh_sites(fresh: DataFrame, path: str, sites: list[str]) -> None:
+    """Replace the rows of ``sites`` in the post table stored at ``path`` by those of ``fresh``.
+
+    The table has one partition per site, and only those of ``sites`` are
+    written; a site without fresh rows ends with none.  The same refresh twice
+    leaves the same table.  A new path starts a table.
     """
-    keep = stored.where(~F.col("SourceId").isin(sites))
-    new = fresh.where(F.col("SourceId").isin(sites))
-    return keep.select(*POST_TABLE_COLUMNS).unionByName(new.select(*POST_TABLE_COLUMNS))
+    rows = fresh.where(F.col("SourceId").isin(sites)).select(*POST_TABLE_COLUMNS)
+    rows.withColumn(SITE_COLUMN, F.col("SourceId")).hint("rebalance", SITE_COLUMN).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(SITE_COLUMN).parquet(path)
+    spark = fresh.sparkSession
+    filled = {r.SourceId for r in rows.select("SourceId").distinct().collect()}
+    for site in set(sites) - filled:
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(site_folder(spark, path, site))

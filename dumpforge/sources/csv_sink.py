@@ -43,11 +43,16 @@ def write_post_table_csv(post_table: DataFrame, path: str) -> str:
     return path
 
 
+def site_folder(spark: SparkSession, path: str, site: str) -> str:
+    """The partition folder of a site, its name escaped as Spark does it."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{path}/{SITE_COLUMN}={names.escapePathName(site)}"
+
+
 def write_empty_site_csv(spark: SparkSession, path: str, site: str) -> None:
     """Replace the output of a site that has no posts any more by a file with the header alone."""
     schema = ", ".join(f"`{c}` string" for c in POST_TABLE_COLUMNS)
-    folder = f"{SITE_COLUMN}={spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(site)}"
-    spark.createDataFrame([], schema).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/{folder}")
+    spark.createDataFrame([], schema).write.mode("overwrite").options(**CSV_OPTIONS).csv(site_folder(spark, path, site))
 
 
 def read_post_table_csv(spark: SparkSession, path: str) -> DataFrame:
