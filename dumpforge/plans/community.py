@@ -363,3 +363,63 @@ BOUNTY_SUMMARY_SQL = """
                sum(CAST(BountyAmount AS BIGINT)) FILTER (WHERE VoteTypeId = '8'
                    AND regexp_matches(BountyAmount, '^[0-9]+$'))
         FROM qa_votes WHERE VoteTypeId IN ('8', '9') GROUP BY ALL"""
+
+# Questions without answers in plain SQL over the stored tables.
+UNANSWERED_QUESTIONS_SQL = """
+        SELECT DISTINCT q.SourceId, q.Id FROM qa_posts q
+        WHERE q.PostTypeId = '1' AND q.Id IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_posts l JOIN qa_posts a ON a.SourceId = l.SourceId AND a.Id = l.Id AND a.PostTypeId = '2'
+          WHERE l.SourceId = q.SourceId AND l.ParentId = q.Id)"""
+
+# Question and answer pairs in plain SQL over the stored tables.
+QUESTION_ANSWER_PAIRS_SQL = """
+        SELECT DISTINCT l.SourceId, l.Id, q.Id, EXISTS (
+          SELECT 1 FROM qa_posts c WHERE c.SourceId = q.SourceId AND c.Id = q.Id AND c.AcceptedAnswerId = l.Id)
+        FROM qa_posts l
+        JOIN qa_posts a ON a.SourceId = l.SourceId AND a.Id = l.Id AND a.PostTypeId = '2'
+        JOIN qa_posts q ON q.SourceId = l.SourceId AND q.Id = l.ParentId AND q.PostTypeId = '1'"""
+
+# Badge names in plain SQL over the stored tables.
+BADGE_NAME_COUNTS_SQL = """
+        SELECT SourceId, Name, count(*), count(DISTINCT UserId) FROM qa_badges WHERE Name IS NOT NULL GROUP BY ALL"""
+
+# Posts per month in plain SQL over the stored tables.
+POSTS_PER_MONTH_SQL = """
+        SELECT SourceId, CASE WHEN regexp_full_match(CreationDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
+               AND try_cast(substr(CreationDate, 1, 10) AS DATE) IS NOT NULL THEN substr(CreationDate, 1, 7) END AS month, PostTypeId, count(DISTINCT Id)
+        FROM qa_posts GROUP BY ALL"""
+
+# Monthly active users in plain SQL over the stored tables.
+MONTHLY_ACTIVE_USERS_SQL = """
+        WITH a AS (SELECT SourceId, OwnerUserId AS u, CreationDate FROM qa_posts
+                   UNION ALL SELECT SourceId, UserId, CreationDate FROM qa_comments)
+        SELECT SourceId, substr(CreationDate, 1, 7) AS month, count(DISTINCT u) FROM a
+        WHERE u IS NOT NULL AND regexp_full_match(CreationDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
+               AND try_cast(substr(CreationDate, 1, 10) AS DATE) IS NOT NULL GROUP BY ALL"""
+
+# Site sizes in plain SQL over the stored tables.
+SITE_SUMMARY_SQL = """
+        WITH s AS (SELECT SourceId FROM qa_posts UNION SELECT SourceId FROM qa_users UNION SELECT SourceId FROM qa_votes
+                   UNION SELECT SourceId FROM qa_comments UNION SELECT SourceId FROM qa_badges)
+        SELECT SourceId, (SELECT count(DISTINCT Id) FROM qa_posts t WHERE t.SourceId = s.SourceId),
+               (SELECT count(DISTINCT Id) FROM qa_posts t WHERE t.SourceId = s.SourceId AND PostTypeId = '1'),
+               (SELECT count(DISTINCT Id) FROM qa_posts t WHERE t.SourceId = s.SourceId AND PostTypeId = '2'),
+               (SELECT count(DISTINCT Id) FROM qa_users t WHERE t.SourceId = s.SourceId),
+               (SELECT count(*) FROM qa_votes t WHERE t.SourceId = s.SourceId),
+               (SELECT count(*) FROM qa_comments t WHERE t.SourceId = s.SourceId),
+               (SELECT count(*) FROM qa_badges t WHERE t.SourceId = s.SourceId) FROM s"""
+
+# Users' activity in plain SQL over the stored tables.
+USER_ACTIVITY_SQL = """
+        WITH u AS (SELECT DISTINCT SourceId, Id FROM qa_users WHERE Id IS NOT NULL),
+             o AS (SELECT DISTINCT SourceId, OwnerUserId AS u, Id, PostTypeId FROM qa_posts
+                   WHERE Id IS NOT NULL AND OwnerUserId IS NOT NULL),
+             p AS (SELECT SourceId, u, count(DISTINCT Id) FILTER (WHERE PostTypeId = '1') AS q,
+                          count(DISTINCT Id) FILTER (WHERE PostTypeId = '2') AS a FROM o GROUP BY ALL),
+             c AS (SELECT SourceId, UserId AS u, count(*) AS n FROM qa_comments GROUP BY ALL),
+             b AS (SELECT SourceId, UserId AS u, count(*) AS n FROM qa_badges GROUP BY ALL),
+             v AS (SELECT d.SourceId, d.u, count(*) AS n FROM (SELECT DISTINCT SourceId, u, Id FROM o) d
+                   JOIN qa_votes v ON v.SourceId = d.SourceId AND v.PostId = d.Id AND v.VoteTypeId = '2' GROUP BY ALL)
+        SELECT u.SourceId, u.Id, coalesce(p.q, 0), coalesce(p.a, 0), coalesce(c.n, 0), coalesce(b.n, 0), coalesce(v.n, 0)
+        FROM u LEFT JOIN p ON p.SourceId = u.SourceId AND p.u = u.Id LEFT JOIN c ON c.SourceId = u.SourceId AND c.u = u.Id
+        LEFT JOIN b ON b.SourceId = u.SourceId AND b.u = u.Id LEFT JOIN v ON v.SourceId = u.SourceId AND v.u = u.Id"""

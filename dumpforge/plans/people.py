@@ -125,3 +125,30 @@ def user_retention_of(active: DataFrame) -> DataFrame:
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the users who became active in a month are still active in later ones."""
     return user_retention_of(active_months(tables.posts(spark, folder), tables.comments(spark, folder)))
+
+
+# Tag experts in plain SQL over the stored tables.
+TAG_EXPERTS_SQL = """
+        WITH a AS (SELECT * FROM qa_posts WHERE PostTypeId = '2' AND Id IS NOT NULL),
+             t AS (SELECT DISTINCT SourceId, Id, unnest(string_split_regex(Tags, '[<>|]')) AS tag
+                   FROM qa_posts WHERE PostTypeId = '1'),
+             e AS (SELECT DISTINCT a.SourceId, t.tag, o.OwnerUserId AS u, a.Id FROM a
+                   JOIN t ON t.SourceId = a.SourceId AND t.Id = a.ParentId AND t.tag <> ''
+                   JOIN a o ON o.SourceId = a.SourceId AND o.Id = a.Id AND o.OwnerUserId IS NOT NULL),
+             v AS (SELECT SourceId, PostId, count(*) FILTER (WHERE VoteTypeId = '2')
+                          - count(*) FILTER (WHERE VoteTypeId = '3') AS net FROM qa_votes GROUP BY ALL),
+             s AS (SELECT e.SourceId, tag, u, count(*) AS answers, CAST(coalesce(sum(net), 0) AS BIGINT) AS score
+                   FROM e LEFT JOIN v ON v.SourceId = e.SourceId AND v.PostId = e.Id GROUP BY ALL)
+        SELECT *, rank() OVER (PARTITION BY SourceId, tag ORDER BY score DESC) FROM s"""
+
+# Retention in plain SQL over the stored tables.
+USER_RETENTION_SQL = """
+        WITH r AS (SELECT SourceId, OwnerUserId AS u, CreationDate FROM qa_posts
+                   UNION ALL SELECT SourceId, UserId, CreationDate FROM qa_comments),
+             m AS (SELECT DISTINCT SourceId, u, substr(CreationDate, 1, 7) AS month FROM r
+                   WHERE u IS NOT NULL AND regexp_full_match(CreationDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
+               AND try_cast(substr(CreationDate, 1, 10) AS DATE) IS NOT NULL),
+             c AS (SELECT *, min(month) OVER (PARTITION BY SourceId, u) AS cohort FROM m),
+             n AS (SELECT SourceId, cohort, datediff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS later,
+                          count(*) AS users FROM c GROUP BY ALL)
+        SELECT *, users / max(users) FILTER (WHERE later = 0) OVER (PARTITION BY SourceId, cohort) FROM n"""

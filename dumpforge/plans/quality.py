@@ -251,3 +251,41 @@ DUPLICATE_USER_IDS_SQL = """
         SELECT SourceId, Id, count(*), count(DISTINCT (SourceId, Id, Reputation, CreationDate,
                DisplayName, LastAccessDate, Location, Views, AccountId))
         FROM qa_users WHERE Id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+# Orphan comments in plain SQL over the stored tables.
+ORPHAN_COMMENTS_SQL = """
+        SELECT r.SourceId, r.Id, r.PostId FROM qa_comments r WHERE r.PostId IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_posts t WHERE t.SourceId = r.SourceId AND t.Id = r.PostId)"""
+
+# Orphan badges in plain SQL over the stored tables.
+ORPHAN_BADGES_SQL = """
+        SELECT r.SourceId, r.Id, r.UserId, r.Name FROM qa_badges r WHERE r.UserId IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_users t WHERE t.SourceId = r.SourceId AND t.Id = r.UserId)"""
+
+# Posts of unknown owners in plain SQL over the stored tables.
+MISSING_OWNERS_SQL = """
+        SELECT r.SourceId, r.Id, r.OwnerUserId FROM qa_posts r WHERE r.OwnerUserId IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_users t WHERE t.SourceId = r.SourceId AND t.Id = r.OwnerUserId)"""
+
+# Posts with unknown parents in plain SQL over the stored tables.
+DANGLING_PARENTS_SQL = """
+        SELECT r.SourceId, r.Id, r.ParentId, r.PostTypeId FROM qa_posts r WHERE r.ParentId IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM qa_posts t WHERE t.SourceId = r.SourceId AND t.Id = r.ParentId)"""
+
+# Duplicate post ids in plain SQL over the stored tables.
+DUPLICATE_POST_IDS_SQL = """
+        SELECT SourceId, Id, sum(n), count(*) FROM (SELECT *, count(*) AS n FROM qa_posts WHERE Id IS NOT NULL GROUP BY ALL)
+        GROUP BY SourceId, Id HAVING sum(n) >= 2"""
+
+# Missing keys in plain SQL over the stored tables.
+NULL_KEY_REPORT_SQL = """
+        SELECT 'qa_posts', 'Id', SourceId, count(*), count(*) - count(Id) FROM qa_posts GROUP BY SourceId
+        UNION ALL SELECT 'qa_posts', 'OwnerUserId', SourceId, count(*), count(*) - count(OwnerUserId) FROM qa_posts GROUP BY SourceId
+        UNION ALL SELECT 'qa_users', 'Id', SourceId, count(*), count(*) - count(Id) FROM qa_users GROUP BY SourceId
+        UNION ALL SELECT 'qa_votes', 'Id', SourceId, count(*), count(*) - count(Id) FROM qa_votes GROUP BY SourceId
+        UNION ALL SELECT 'qa_votes', 'PostId', SourceId, count(*), count(*) - count(PostId) FROM qa_votes GROUP BY SourceId
+        UNION ALL SELECT 'qa_votes', 'VoteTypeId', SourceId, count(*), count(*) - count(VoteTypeId) FROM qa_votes GROUP BY SourceId
+        UNION ALL SELECT 'qa_comments', 'Id', SourceId, count(*), count(*) - count(Id) FROM qa_comments GROUP BY SourceId
+        UNION ALL SELECT 'qa_comments', 'PostId', SourceId, count(*), count(*) - count(PostId) FROM qa_comments GROUP BY SourceId
+        UNION ALL SELECT 'qa_badges', 'Id', SourceId, count(*), count(*) - count(Id) FROM qa_badges GROUP BY SourceId
+        UNION ALL SELECT 'qa_badges', 'UserId', SourceId, count(*), count(*) - count(UserId) FROM qa_badges GROUP BY SourceId"""

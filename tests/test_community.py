@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows, spark_rows
 from dumpforge.operators.ranking import top_k_with_ties
-from dumpforge.plans import community, quality
+from dumpforge.plans import community, people, quality
 
 SQL = {
     "tag_counts": (community.tag_counts, community.TAG_COUNTS_SQL),
@@ -15,6 +15,21 @@ SQL = {
     "bounty_summary": (community.bounty_summary, community.BOUNTY_SUMMARY_SQL),
     "orphan_votes": (quality.orphan_votes, quality.ORPHAN_VOTES_SQL),
     "duplicate_user_ids": (quality.duplicate_user_ids, quality.DUPLICATE_USER_IDS_SQL),
+    "unanswered_questions": (community.unanswered_questions, community.UNANSWERED_QUESTIONS_SQL),
+    "question_answer_pairs": (community.question_answer_pairs, community.QUESTION_ANSWER_PAIRS_SQL),
+    "badge_name_counts": (community.badge_name_counts, community.BADGE_NAME_COUNTS_SQL),
+    "posts_per_month": (community.posts_per_month, community.POSTS_PER_MONTH_SQL),
+    "monthly_active_users": (community.monthly_active_users, community.MONTHLY_ACTIVE_USERS_SQL),
+    "site_summary": (community.site_summary, community.SITE_SUMMARY_SQL),
+    "user_activity": (community.user_activity, community.USER_ACTIVITY_SQL),
+    "orphan_comments": (quality.orphan_comments, quality.ORPHAN_COMMENTS_SQL),
+    "orphan_badges": (quality.orphan_badges, quality.ORPHAN_BADGES_SQL),
+    "missing_owners": (quality.missing_owners, quality.MISSING_OWNERS_SQL),
+    "dangling_parents": (quality.dangling_parents, quality.DANGLING_PARENTS_SQL),
+    "duplicate_post_ids": (quality.duplicate_post_ids, quality.DUPLICATE_POST_IDS_SQL),
+    "null_key_report": (quality.null_key_report, quality.NULL_KEY_REPORT_SQL),
+    "tag_experts": (people.tag_experts, people.TAG_EXPERTS_SQL),
+    "user_retention": (people.user_retention, people.USER_RETENTION_SQL),
 }
 
 
