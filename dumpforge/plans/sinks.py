@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dumpforge.operators import merge
 from dumpforge.plans.post_table import post_table
+from dumpforge.plans.quality import latest_users, merge_user_snapshots
 from dumpforge.schemas import POST_TABLE_COLUMNS
 from dumpforge.session import scratch_path
 from dumpforge.sources.csv_sink import SITE_COLUMN, read_post_table_csv, site_folder, write_post_table_csv
@@ -36,3 +38,17 @@ def refresh_sites(fresh: DataFrame, path: str, sites: list[str]) -> None:
     filled = {r.SourceId for r in rows.select("SourceId").distinct().collect()}
     for site in set(sites) - filled:
         spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(site_folder(spark, path, site))
+
+
+def merge_users(spark: SparkSession, store: str, snapshots: DataFrame) -> DataFrame:
+    """Merge user snapshots into the current users stored at ``store``, and return those; a new store starts with them.
+
+    The newest snapshot of a user stays, so the same snapshots again change nothing.
+    """
+    found = merge.versions(spark, store)
+    if not found:
+        merge.init_store(store, latest_users(snapshots), "users")
+    else:
+        users, batches = merge.read_version(spark, store, found[-1])
+        merge.write_version(store, found[-1] + 1, merge_user_snapshots(users, snapshots), batches)
+    return merge.current(spark, store)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, spark_rows
-from dumpforge.plans import community, quality
+from dumpforge.plans import community, quality, sinks
 from dumpforge.schemas import TABLE_COLUMNS
 
 
@@ -105,8 +105,11 @@ def test_dump_profile(spark, folder):
     assert found["qa_posts", "t", "Body"] == (1, 0, 0, 0)
 
 
-def test_users_latest(spark, folder):
+def test_users_latest(spark, folder, tmp_path):
     users = quality.users_latest(spark, folder)
     assert_same_rows([(r.SourceId, r.Id, r.Reputation, r.Location) for r in users.collect()],
                      [("s", "1", "99", ""), ("s", "2", "20", None), ("s", "3", "-5", None), ("s", "4", " 7", None), ("t", "1", "9", None)])
-    assert_same_rows(spark_rows(quality.merge_user_snapshots(users, users)), spark_rows(users))
+    snapshots, store = spark.read.parquet(f"{folder}/qa_users.parquet"), str(tmp_path / "users")
+    for part in ("Reputation = '100'", "true", "Reputation = '100'"):
+        stored = sinks.merge_users(spark, store, snapshots.filter(part))
+    assert_same_rows(spark_rows(stored), spark_rows(users))
