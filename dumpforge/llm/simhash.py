@@ -86,9 +86,10 @@ def close_fingerprints(spark: SparkSession, fingerprints: DataFrame, max_distanc
     cut of the 64 bits, which close pairs share as well, so none is lost.
     """
     pieces = max_distance // 2 + 1
-    # As many tasks as for any shuffle: the few bytes of a fingerprint become many rows.
+    # As many tasks as for any shuffle: the few bytes of a fingerprint become many rows.  Dealt out by
+    # a hash, since Spark leaves out a repartition by the column that the rows are grouped by already.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = fingerprints.select("fp").distinct().repartition(tasks, "fp")
+    distinct = fingerprints.select("fp").distinct().repartition(tasks, F.xxhash64("fp"))
     variants = distinct.select("fp", _variants(_segments(range(BITS), pieces)).alias("key"))
     shared = stored(spark, variants.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
                     .filter("n > 1"), "shared-variants")
