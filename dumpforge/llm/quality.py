@@ -1,17 +1,31 @@
 """Quality rules whose cutoffs are chosen so that few good documents are lost.
 
 Each rule is a share that grows as a text gets worse.  Labelled documents show
-how many good ones a cutoff would reject.  Per stratum and rule the cutoffs are
-tried from the loosest to the tightest, and the last one is taken before the
-exact binomial test can no longer vouch for the allowed false rejections.
-Testing in that fixed order needs no correction among the cutoffs; the error
-probability is divided by the number of strata and rules.
+how many good ones a cutoff would reject.  Per stratum the rules are tightened
+together, step by step in one fixed order, and the last step is taken before the
+exact binomial test can no longer vouch for the allowed false rejections of all
+rules together.  Testing in a fixed order needs no correction among the steps; the
+error probability is divided by the number of strata.  A small part of it is kept
+for testing each rule alone, so that one rule that good texts often fail does not
+hold up the others.
+
+What the bound covers: with probability 1 - ``ERROR``, no rule rejects more than
+``MAX_FALSE_REJECTION`` of the good documents of any stratum that has enough labels
+of its own (447 with four strata).  Smaller strata are tested on their labels
+together, with those of the next larger strata if that is still too few; for them
+the bound holds for the pooled documents, not for each stratum, and a cutoff is
+loosened where a stratum's own labels speak against it.  A stratum without any
+labelled good document has no cutoff, and no stratum has one if all labels together
+are too few: there only the base rules reject.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil, log, log1p
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +48,8 @@ CUTOFFS = {
 #: The share of good documents that a rule may reject, and the probability that any rule exceeds it.
 MAX_FALSE_REJECTION = 0.01
 ERROR = 0.05
+#: The part of the error probability for tightening all rules together; the rest is for each rule alone.
+TOGETHER = 0.9
 
 _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -95,6 +111,43 @@ def binomial_tail(hits: int, trials: int, share: float) -> float:
     return float(np.exp(trials * np.log1p(-share) + np.concatenate([[0.0], np.cumsum(steps)])).sum())
 
 
+def _paths() -> list[tuple[float, list[dict[str, float]]]]:
+    """Fixed orders of tests: the part of the error probability of each, and its steps, every one tighter than the last.
+
+    The first tightens all rules together: the first rule to its end, then the others in turn.
+    """
+    first, *others = CUTOFFS
+    turns = [(rule, i) for i in range(max(map(len, CUTOFFS.values()))) for rule in others if i < len(CUTOFFS[rule])]
+    together = [{}]
+    for rule, i in [(first, i) for i in range(len(CUTOFFS[first]))] + turns:
+        together.append(together[-1] | {rule: CUTOFFS[rule][i]})
+    alone = [((1 - TOGETHER) / len(CUTOFFS), [{rule: cut} for cut in cuts]) for rule, cuts in CUTOFFS.items()]
+    return [(TOGETHER, together[1:]), *alone]
+
+
+def _certified(rows: list[dict], max_false_rejection: float, error: float) -> dict[str, float]:
+    """The tightest cutoff per rule that the labels of ``rows`` together can vouch for."""
+    best: dict[str, float] = {}
+    for p, (part, steps) in enumerate(_paths()):
+        passed = {}
+        for i, cuts in enumerate(steps):
+            if binomial_tail(sum(r[f"{p}_{i}"] for r in rows), sum(r["n"] for r in rows), max_false_rejection) > part * error:
+                break
+            passed = cuts
+        best |= {rule: min(cut, best.get(rule, cut)) for rule, cut in passed.items()}
+    return best
+
+
+def _loosened(row: dict, cutoffs: dict[str, float], max_false_rejection: float) -> dict[str, float]:
+    """``cutoffs``, each as loose as it must be to reject no more than the allowed share of the stratum's own good documents."""
+    fitting = {}
+    for p, (rule, cuts) in enumerate(CUTOFFS.items(), 1):
+        for i, cut in enumerate(cuts):
+            if rule in cutoffs and cut >= cutoffs[rule] and row[f"{p}_{i}"] <= max_false_rejection * row["n"]:
+                fitting[rule] = cut
+    return fitting
+
+
 def choose_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                    error: float = ERROR) -> list[tuple[str | None, str, float]]:
     """(stratum, rule, cutoff) wherever the labelled good documents can vouch for a cutoff.
@@ -103,21 +156,23 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection:
     pass the base rules count.  What reaches the driver is one row per stratum.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("_good_id")).distinct()
-    rejected = [F.count(F.when(F.col(rule) > cut, 1)).alias(f"{rule}_{i}")
-                for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    strata = (measures.filter(~F.col("base_failed")).join(good, F.col("doc_id") == F.col("_good_id"))
-              .groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *rejected).collect())
-    chosen = []
-    for row in strata:
-        for rule, cuts in CUTOFFS.items():
-            best = None
-            for i, cut in enumerate(cuts):
-                if binomial_tail(row[f"{rule}_{i}"], row["n"], max_false_rejection) > error / (len(strata) * len(CUTOFFS)):
-                    break
-                best = cut
-            if best is not None:
-                chosen.append((row["stratum"], rule, best))
-    return chosen
+    rejected = [F.count(F.when(reduce(or_, [F.col(rule) > cut for rule, cut in cuts.items()]), 1)).alias(f"{p}_{i}")
+                for p, (_, steps) in enumerate(_paths()) for i, cuts in enumerate(steps)]
+    found = (measures.filter(~F.col("base_failed")).join(good, F.col("doc_id") == F.col("_good_id"))
+             .groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *rejected).collect())
+    if not found:
+        return []
+    strata = sorted((r.asDict() for r in found), key=lambda r: (r["n"], r["stratum"] or ""))
+    each = error / len(strata)
+    enough = ceil(log(TOGETHER * each) / log1p(-max_false_rejection))
+    small = sum(r["n"] < enough for r in strata)
+    pooled = small
+    while pooled < len(strata) and sum(r["n"] for r in strata[:pooled]) < enough:
+        pooled += 1
+    shared = _certified(strata[:pooled], max_false_rejection, each * small) if small else {}
+    chosen = [_loosened(r, shared, max_false_rejection) for r in strata[:small]]
+    chosen += [_certified([r], max_false_rejection, each) for r in strata[small:]]
+    return [(r["stratum"], rule, cut) for r, cutoffs in zip(strata, chosen) for rule, cut in cutoffs.items()]
 
 
 def verdicts(measures: DataFrame, cutoffs: list[tuple[str | None, str, float]]) -> DataFrame:

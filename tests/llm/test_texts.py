@@ -72,6 +72,21 @@ def test_cutoffs_keep_good_documents(spark, docs, no_docs):
     assert quality.judged(spark, no_docs, no_labels).count() == 0
 
 
+def test_small_strata_get_cutoffs(spark):
+    sizes, tightest = {"en": 2000, "de": 475, "es": 307, "pt": 400, "odd": 5}, quality.CUTOFFS["symbol_share"][-1]
+    strata = [s for s, n in sizes.items() for _ in range(n)]
+    # Two of the five good documents of the last stratum have many symbols.
+    rows = [(i, s, False, 0.9 if i >= len(strata) - 2 else 0.0, 0.0, 0.0) for i, s in enumerate(strata)] + [(-1, "unlabelled", False, 0.9, 0.0, 0.0)]
+    measures = spark.createDataFrame(rows, "doc_id bigint, stratum string, base_failed boolean, symbol_share double, repeat_share double, dup_line_share double")
+    labels = measures.filter("doc_id >= 0").select("doc_id", F.lit(1).alias("quality"))
+    cutoffs = {(stratum, rule): cut for stratum, rule, cut in quality.choose_cutoffs(measures, labels)}
+    assert {s for s, rule in cutoffs if rule == "symbol_share"} == {"en", "de", "es", "pt"}
+    assert all(cutoffs[s, "symbol_share"] == tightest for s in ("en", "de", "es", "pt"))
+    # A stratum that is too small even alone borrows labels from the next larger one.
+    two = quality.choose_cutoffs(measures.filter("stratum in ('en', 'es')"), labels)
+    assert ("es", "symbol_share", tightest) in two
+
+
 def test_binomial_tail():
     assert abs(quality.binomial_tail(0, 10, 0.1) - 0.9**10) < 1e-12
     assert abs(quality.binomial_tail(1, 3, 0.5) - 0.5) < 1e-12
