@@ -6,6 +6,9 @@ least ``CONTAINMENT`` of its distinct words.  Words are ordered by how many
 documents have them, rarest first: a block that meets a template must have one of
 the template's first few words, must be long enough, and must have enough words
 left after that one.  Only blocks that pass these filters are compared.
+
+Notices of different licenses can differ in one word alone.  So where a template
+names its license, the words of a name must also stand together in the block.
 """
 
 from __future__ import annotations
@@ -28,11 +31,23 @@ TEMPLATES = {
     "apache-2.0": ("Licensed under the Apache License, Version 2.0",),
     "gpl": ("licensed under the GNU General Public License",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "bsd": ("Released under the BSD License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "cc-by": ("licensed under a Creative Commons Attribution 4.0 International License",),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
 }
+#: Words that name a license when they stand together, by label.
+NAMES = {
+    "mit": (b"mit license", b"mit licence", b"under the mit", b"under mit"),
+    "apache-2.0": (b"apache license version 2", b"apache license 2", b"apache software license version 2", b"apache version 2",
+                   b"apache 2", b"2 0 of the apache license"),
+    "gpl": (b"general public license", b"gnu general public", b"gnu public license", b"gnu gpl"),
+    "bsd": (b"bsd license", b"bsd licence", b"under the bsd", b"under bsd"),
+    "mpl-2.0": (b"mozilla public",),
+    "cc-by": (b"commons attribution",),
+    "cc-by-nc": (b"by nc", b"attribution noncommercial", b"attribution non commercial"),
+}
 #: Phrases that are a label by themselves.
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 
@@ -56,6 +71,12 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     return found
 
 
+def has_name(words: list[bytes], label: str) -> bool:
+    """Whether the words of a name of the license stand together."""
+    joined = b" " + b" ".join(words) + b" "
+    return any(b" " + name + b" " in joined for name in NAMES[label])
+
+
 def template_words() -> list[bytes]:
     return sorted({w for texts in TEMPLATES.values() for t in texts for w in plain_words(t.encode())})
 
@@ -86,21 +107,26 @@ class TemplateIndex:
                 needed = ceil(containment * len(words) - 1e-9)
                 for place, word in enumerate(words[: len(words) - needed + 1]):
                     self.by_word.setdefault(word, []).append((len(self.templates), place))
-                self.templates.append((label, frozenset(words), needed))
+                self.templates.append((label, frozenset(words), needed, has_name(plain_words(text.encode()), label)))
+
+    def met(self, words: list[bytes], by_name: bool = False) -> dict[str, float]:
+        """The labels of all templates that some block of the text meets, each with its highest containment.
 
-    def met(self, words: list[bytes]) -> dict[str, float]:
-        """The labels of all templates that some block of the text meets, each with its highest containment."""
+        With ``by_name``, a template that names its license is met only by blocks that name it too.
+        """
         best: dict[str, float] = {}
         known = self.order.keys() & words
         if not any(self.order[w] in self.by_word for w in known):
             return best
         for start in range(0, max(1, len(words) - STEP), STEP):
-            block = sorted(self.order[w] for w in known.intersection(words[start:start + 2 * STEP]))
+            window = words[start:start + 2 * STEP]
+            block = sorted(self.order[w] for w in known.intersection(window))
             candidates = {t for i, word in enumerate(block) for t, place in self.by_word.get(word, ())
                           if len(block) - i >= self.templates[t][2] - place}
             for t in candidates:
-                label, wanted, needed = self.templates[t]
-                if len(block) >= needed and (common := len(wanted.intersection(block))) >= needed:
+                label, wanted, needed, named = self.templates[t]
+                if (len(block) >= needed and (common := len(wanted.intersection(block))) >= needed
+                        and not (by_name and named and not has_name(window, label))):
                     best[label] = max(best.get(label, 0.0), common / len(wanted))
         return best
 
@@ -120,7 +146,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         index, rows = TemplateIndex(frequencies), []
         for text in batch:
             words = plain_words(text.as_py())
-            places, met = phrase_places(words), index.met(words)
+            places, met = phrase_places(words), index.met(words, by_name=True)
             starts, base = [p for p, _ in places], {label for _, label in places}
             rows.append((len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
                          ",".join(sorted(base | met.keys())), 1.0 if base else max(met.values(), default=0.0)))

@@ -171,6 +171,19 @@ def test_licenses(spark, docs, no_docs, texts):
     assert licenses.license_notices(no_docs).count() == 0
 
 
+def test_licenses_are_told_apart_by_name():
+    index = licenses.TemplateIndex(dict.fromkeys(licenses.template_words(), 1))
+    german = "Das Werk mit allen Teilen. Released under the Apache License"
+    notices = {"Licensed under CC BY 4.0": set(), "Licensed under CC BY-NC 4.0": {"cc-by-nc"}, "Released under the Apache License": set(),
+               "Released under the BSD License": {"bsd"}, "Released under the MIT License": {"mit"}, german: set(),
+               "Arbeit mit Text, licensed under the Apache License, Version 2.0. released": {"apache-2.0"},
+               "Licensed under the Apache License, Version 1.0": set(), "Licensed under version 2.0 of the Apache License": {"apache-2.0"},
+               "Licensed under a Creative Commons Zero 4.0 International License": set(),
+               licenses.TEMPLATES["mit"][1]: {"mit"}}
+    for text, labels in notices.items():
+        assert index.met(licenses.plain_words(text.encode()), by_name=True).keys() == labels, text
+
+
 def test_license_filters_lose_no_block():
     rng, words = random.Random(2), licenses.template_words()
     index = licenses.TemplateIndex({w: rng.randint(0, 50) for w in words})
