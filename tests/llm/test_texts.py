@@ -160,6 +160,15 @@ def test_personal_data(spark, no_docs):
     assert pii.personal_data(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Well-known sample account numbers, not real ones.
+    numbers = ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    rows = [(i, f"{n}{after}") for i, (n, after) in enumerate((n, a) for n in numbers for a in (" Please pay", " BIC COBADEFFXXX", " 2024-01-01", " 7", ""))]
+    found = by_id(pii.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    for i, text in rows:
+        assert [text[s["start"]:s["end"]] for s in found[i]["spans"] if s["kind"] == "iban"] == [numbers[i // 5]]
+
+
 def test_licenses(spark, docs, no_docs, texts):
     notes = [(0, "x\nReleased under the MIT License."), (1, "Creative cc-BY\ncc by CC.BY"), (2, prose(1, 500) + " Licensed under the Apache License, version 2.0"),
              (3, "all rights reserved? All rights, reserved"), (4, "the license is under version control"), (5, None)]
