@@ -9,6 +9,7 @@ Only lengths and scores are shuffled, never text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from dumpforge.llm.common import ids_and_texts
 #: Characters before and after a match in which words count as its context, and what one adds to the score.
 CONTEXT = 40
 CONTEXT_BONUS = 0.4
+#: The fewest characters of a match whose kind has a context.
+SHORTEST = 10
 #: Spans with a lower score are dropped.
 LEAST_SCORE = 0.5
 
@@ -83,25 +86,44 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _near(runs: Column, before: Column, i: Column) -> Column:
+    """The ``CONTEXT`` characters before match ``i`` and those after it, joined by a line feed.
+
+    ``runs`` has each match with the text before it, and last the text after all
+    matches; joined they are the whole text.  So the context reaches across other
+    matches, and as these have a least length, a few runs are enough.
+    """
+    reach = range(1, ceil(CONTEXT / SHORTEST) + 1)
+    left = [F.coalesce(F.substring(F.get(runs, i - k), -CONTEXT, CONTEXT), F.lit("")) for k in reversed(reach)]
+    right = [F.coalesce(F.substring(F.get(runs, i + k), 1, CONTEXT), F.lit("")) for k in reach]
+    return F.concat(F.substring(F.concat(*left, F.substring(before, -CONTEXT, CONTEXT)), -CONTEXT, CONTEXT), F.lit("\n"),
+                    F.substring(F.concat(*right), 1, CONTEXT))
+
+
 def _matches(text: Column, number: int, kind: Kind) -> Column:
     """The matches of a kind as structs: number, i, step (characters since the last match's end, its own included), size, score."""
-    pattern = F.lit(kind.pattern)
-    pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, kind.pattern),
-                         F.slice(F.split(text, kind.pattern), 2, F.lit(2**31 - 1)) if kind.context else F.array())
-
-    def of_pair(pair: Column, i: Column) -> Column:
-        match, before, after = pair["0"], pair["1"], pair["2"]
-        score = F.lit(kind.score)
-        if kind.context:
-            near = F.concat_ws(" ", F.substring(before, -CONTEXT, CONTEXT), F.substring(after, 1, CONTEXT))
-            score = score + F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        if kind.confirms:
-            score = F.when(kind.confirms(match), score).otherwise(0.0)
-        size = F.length(match)
-        return F.struct(F.lit(number).alias("kind"), i.alias("i"), (F.length(before) + size).cast("long").alias("step"),
-                        size.alias("size"), score.alias("score"))
-
-    found = F.transform(F.filter(pairs, lambda p: p["0"].isNotNull()), of_pair)
+    pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern))
+
+    def scored(pairs: Column, runs: Column | None = None) -> Column:
+        def of_pair(pair: Column, i: Column) -> Column:
+            match, before = pair["0"], pair["1"]
+            score = F.lit(kind.score)
+            if kind.context:
+                score = score + F.when(F.lower(_near(runs, before, i)).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+            if kind.confirms:
+                score = F.when(kind.confirms(match), score).otherwise(0.0)
+            size = F.length(match)
+            return F.struct(F.lit(number).alias("kind"), i.alias("i"), (F.length(before) + size).cast("long").alias("step"),
+                            size.alias("size"), score.alias("score"))
+
+        return F.transform(F.filter(pairs, lambda p: p["0"].isNotNull()), of_pair)
+
+    if kind.context:
+        # As the one element of an array, the runs are made once per text and not once per match.
+        runs = F.transform(pairs, lambda p: F.concat(p["1"], F.coalesce(p["0"], F.lit(""))))
+        found = F.flatten(F.transform(F.array(F.struct(pairs.alias("pairs"), runs.alias("runs"))), lambda t: scored(t["pairs"], t["runs"])))
+    else:
+        found = scored(pairs)
     return F.when(text.contains(kind.needs), found) if kind.needs else found
 
 

@@ -154,7 +154,7 @@ def test_personal_data(spark, no_docs):
     spans = [(s["kind"], text[s["start"]:s["end"]]) for s in found[1]["spans"]]
     assert spans == [("email", "a.b@mail.example.com"), ("email", "x@y.zz"), ("email", "_u@v.ww"), ("ip", "10.0.0.25"),
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (017) 555-7713"), ("iban", "GB82 WEST 1234 5698 7654 32"),
-                     ("birth_date", "1980-02-03")]
+                     ("birth_date", "1980-02-03"), ("birth_date", "1990-01-01")]
     assert [len(found[i]["spans"]) for i in (2, 3, 4, 5, 6)] == [0, 0, 0, 0, 3000]
     assert found[6]["spans"][-1]["end"] == 8 * 3000 - 1
     assert pii.personal_data(no_docs).count() == 0
@@ -169,6 +169,16 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert [text[s["start"]:s["end"]] for s in found[i]["spans"] if s["kind"] == "iban"] == [numbers[i // 5]]
 
 
+def test_context_reaches_across_other_matches(spark):
+    # Invented numbers and dates.
+    rows = [(1, "SSN: 123-45-6789, 234-56-7890"), (2, "born 1980-02-03 1981-02-03 1982-02-03"), (3, "123-45-6789, 234-56-7890 (SSN)"),
+            (4, "SSN" + " " * 37 + "123-45-6789"), (5, "SSN" + " " * 38 + "123-45-6789"), (6, "SSN: " + "123-45-6789, " * 2000),
+            (7, "1980-02-03 is a date, 1981-02-03 too")]
+    found = by_id(pii.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [len(found[i]["spans"]) for i in range(1, 8)] == [2, 3, 2, 1, 0, 3, 0]
+    assert [(s["start"], s["end"]) for s in found[1]["spans"]] == [(5, 16), (18, 29)]
+
+
 def test_licenses(spark, docs, no_docs, texts):
     notes = [(0, "x\nReleased under the MIT License."), (1, "Creative cc-BY\ncc by CC.BY"), (2, prose(1, 500) + " Licensed under the Apache License, version 2.0"),
              (3, "all rights reserved? All rights, reserved"), (4, "the license is under version control"), (5, None)]
