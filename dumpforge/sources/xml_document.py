@@ -5,14 +5,14 @@ complete records that the line scan already validated (``xml_lines``).  A
 complete element never changes the parser state around it, so each run of
 record lines can stand in as one placeholder element.  Only the remaining
 lines -- prolog, root tags, damaged or multi-line records -- plus one
-placeholder per run go through a streaming XML parser, one pass per file in
-line order.  That stream is a small fraction of the file, yet the verdict is
-the one a parser over the whole file would give, and the records the stream
-finds (two on a line, a record over two lines) join the validated ones.
+placeholder per run are parsed, in blocks (``xml_blocks``).  They are mostly a
+small fraction of the file, yet the verdict is the one a parser over the whole
+file would give, and the records found there (two on a line, a record over two
+lines) join the validated ones.
 
 If a placeholder does not land directly below the root (a run inside a
-comment or a nested element), the file is parsed again in full, line by line
-on one task, so the result stays exact.
+comment or a nested element), all lines of the file are parsed, again in
+blocks, so the result stays exact.
 
 ``mode``:
 * ``lines``    -- records of the line scan only;
@@ -24,129 +24,21 @@ on one task, so the result stays exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dumpforge.operators.ordinal import number_within
 from dumpforge.session import stored
+from dumpforge.sources.xml_blocks import FILE_KEY, PLACEHOLDER, parse_lines
 from dumpforge.sources.xml_lines import RECORD, REJECT, classify_lines, spread
 
-FILE_KEY = ["SourceId", "file"]
-PLACEHOLDER_TAG = "dumpforge_run_of_records"
-PLACEHOLDER = f"<{PLACEHOLDER_TAG}/>"
-
-STREAM_SCHEMA = (
-    "kind string, SourceId string, file string, line_no bigint, seq int, tag string, "
-    "attrs map<string,string>, well_formed boolean, exotic boolean"
-)
-
-
-class _FileParse:
-    """Streaming parse of one file's lines, in line order."""
-
-    def __init__(self, source_id: str, file: str):
-        import pyexpat
-
-        self.key = (source_id, file)
-        self.parser = pyexpat.ParserCreate()
-        self.parser.buffer_text = True
-        self.parser.StartElementHandler = self._start
-        self.parser.EndElementHandler = self._end
-        self.depth = 0
-        self.failed = False
-        self.exotic = False
-        self.placeholders_fed = 0
-        self.placeholders_seen = 0
-        self.line_nos: list[int] = []
-        self.per_line: dict[int, int] = {}
-        self.out: list[tuple] = []
-
-    def _start(self, name, attrs):
-        if name == PLACEHOLDER_TAG:
-            if self.depth == 1:
-                self.placeholders_seen += 1
-            else:
-                self.exotic = True
-        elif self.depth == 1:
-            line_no = self.line_nos[self.parser.CurrentLineNumber - 1]
-            seq = self.per_line.get(line_no, 0)
-            self.per_line[line_no] = seq + 1
-            self.out.append(("record", self.key[0], self.key[1], line_no, seq, name,
-                             dict(attrs), None, None))
-        self.depth += 1
-
-    def _end(self, name):
-        self.depth -= 1
-
-    def feed(self, line_no: int, text: str, is_placeholder: bool) -> None:
-        if self.failed:
-            return
-        if is_placeholder:
-            self.placeholders_fed += 1
-        data = text if not self.line_nos else "\n" + text
-        self.line_nos.append(line_no)
-        try:
-            self.parser.Parse(data.encode("utf-8", "surrogatepass"), False)
-        except Exception:
-            self.failed = True
-
-    def finish(self) -> list[tuple]:
-        if not self.failed:
-            try:
-                self.parser.Parse(b"", True)
-            except Exception:
-                self.failed = True
-        exotic = (not self.failed) and (
-            self.exotic or self.placeholders_seen != self.placeholders_fed)
-        self.out.append(("status", self.key[0], self.key[1], None, None, None, None,
-                         not self.failed, exotic))
-        return self.out
-
-
-def _parse_sorted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Parse consecutive lines of each file (input sorted by SourceId, file, line_no)."""
-    columns = ["kind", "SourceId", "file", "line_no", "seq", "tag", "attrs",
-               "well_formed", "exotic"]
-    current: _FileParse | None = None
-    pending: list[tuple] = []
-    for pdf in batches:
-        for sid, fname, line_no, text, is_ph in zip(
-                pdf["SourceId"], pdf["file"], pdf["line_no"], pdf["text"], pdf["is_placeholder"]):
-            if current is None or current.key != (sid, fname):
-                if current is not None:
-                    pending.extend(current.finish())
-                current = _FileParse(sid, fname)
-            current.feed(int(line_no), text, bool(is_ph))
-            if len(current.out) >= 4096:
-                pending.extend(current.out)
-                current.out = []
-            if len(pending) >= 4096:
-                yield pd.DataFrame(pending, columns=columns)
-                pending = []
-    if current is not None:
-        pending.extend(current.finish())
-    if pending:
-        yield pd.DataFrame(pending, columns=columns)
-
-
-def _stream_parse(stream_input: DataFrame) -> DataFrame:
-    """Run the streaming parser over (SourceId, file, line_no, text, is_placeholder)."""
-    return (
-        stream_input.repartition(*FILE_KEY)
-        .sortWithinPartitions(*FILE_KEY, "line_no")
-        .mapInPandas(_parse_sorted_lines, STREAM_SCHEMA)
-    )
-
 
 class DumpReader:
     """All reading modes over one ``dump_lines`` DataFrame, sharing one line scan.
 
     The lines are judged once, on first use, and written as a table in the
     session's shared folder, from which every mode, table and report is derived.
-    So is the parse of each file's other lines.  Only the per-file verdicts --
+    So is the parse of the other lines.  Only the per-file verdicts --
     one row per file -- reach the driver.
     """
 
@@ -162,12 +54,12 @@ class DumpReader:
         """SourceId, file, line_no, kind, and tag and attrs of records.
 
         ``text`` is the line where the parser must see it: where it is no record,
-        or holds what could end a comment or CDATA section around it.
+        or holds what could end a comment or another section around it.
         """
         if self._classified is None:
             judged = classify_lines(spread(self.lines))
             is_record = F.col("kind") == RECORD
-            seen = ~is_record | F.col("line").contains("-->") | F.col("line").contains("]]>")
+            seen = ~is_record | F.col("line").rlike("-->|]]>|\\?>")
             self._classified = stored(self.spark, judged.select(
                 *FILE_KEY, "line_no", "kind", F.when(is_record, F.col("tag")).alias("tag"),
                 F.when(is_record, F.col("attrs")).alias("attrs"), F.when(seen, F.col("line")).alias("text")), "xml-lines")
@@ -191,27 +83,26 @@ class DumpReader:
             records.where(F.col("line_no") <= 1))
         placeholders = run_starts.select(*FILE_KEY, "line_no", F.lit(PLACEHOLDER).alias("text"),
                                          F.lit(True).alias("is_placeholder"))
-        return _stream_parse(other.unionByName(placeholders))
+        return parse_lines(other.unionByName(placeholders))
 
     def _full_parse(self, files: list[tuple[str, str]]) -> DataFrame:
         chosen = self.spark.createDataFrame(files, "SourceId string, file string")
         picked = self.lines.join(chosen, FILE_KEY, "left_semi")
-        return _stream_parse(picked.select(*FILE_KEY, "line_no", F.col("line").alias("text"),
+        return parse_lines(picked.select(*FILE_KEY, "line_no", F.col("line").alias("text"),
                                            F.lit(False).alias("is_placeholder")))
 
     def _document_parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         if self._parts is not None:
             return self._parts
         reduced = stored(self.spark, self._reduced_parse(), "xml-parse")
-        verdicts = reduced.where(F.col("kind") == "status").select(
-            *FILE_KEY, "well_formed", "exotic").collect()
-        exotic = [(r.SourceId, r.file) for r in verdicts if r.exotic]
+        verdicts = self._verdicts(reduced)
+        exotic = [(r.SourceId, r.file) for r in verdicts if r.well_formed and r.exotic]
         cols = [*FILE_KEY, "line_no", "seq", "tag", "attrs"]
         status_rows = {(r.SourceId, r.file): (r.well_formed, False) for r in verdicts}
         full = None
         if exotic:
             full = stored(self.spark, self._full_parse(exotic), "xml-full-parse")
-            for r in full.where(F.col("kind") == "status").collect():
+            for r in self._verdicts(full):
                 status_rows[(r.SourceId, r.file)] = (r.well_formed, True)
         plain_keys = self._keys([k for k, (ok, ex) in status_rows.items() if ok and not ex])
         found = reduced.where(F.col("kind") == "record").select(*cols).join(
@@ -229,6 +120,12 @@ class DumpReader:
         self._parts = (status, doc_records, self._keys(all_ok))
         return self._parts
 
+    @staticmethod
+    def _verdicts(parsed: DataFrame) -> list[Row]:
+        """One row per file, from those of its blocks."""
+        return parsed.where(F.col("kind") == "status").groupBy(*FILE_KEY).agg(
+            F.every("well_formed").alias("well_formed"), F.some("exotic").alias("exotic")).collect()
+
     def _keys(self, keys) -> DataFrame:
         return self.spark.createDataFrame(list(keys), "SourceId string, file string")
 
