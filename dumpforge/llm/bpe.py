@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.llm.common import ids_and_texts, measure_texts
+from dumpforge.llm.common import decoded, ids_and_texts, measure_texts
 
 #: The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -186,25 +186,25 @@ def vocabulary_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encoded(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row doc_id and ids, the tokens of its whole text; a null text is empty."""
+    """Per row doc_id and ids, the tokens of its whole text; a null text is empty, and bytes that are no UTF-8 count as U+FFFD."""
 
     @F.arrow_udf("ids array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(ranks.value)
-        ids = pa.array((vocabulary.encode(x.as_py().decode()) for x in texts), pa.list_(pa.int32()), size=len(texts))
+        ids = pa.array((vocabulary.encode(decoded(x.as_py())) for x in texts), pa.list_(pa.int32()), size=len(texts))
         return pa.StructArray.from_arrays([ids], ["ids"])
 
     return measure_texts(ids_and_texts(docs, id_col, text_col), encode, "doc_id")
 
 
 def encoding_digests(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row doc_id, n_tokens, and SHA-256 of its ids (decimal, joined by commas) and of the bytes decoded from them."""
+    """Per row doc_id, n_tokens, and SHA-256 of the ids of ``encoded`` (decimal, joined by commas) and of the bytes decoded from them."""
 
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pa.Array) -> pa.Array:
         vocabulary, rows = _vocabulary(ranks.value), []
         for text in texts:
-            ids = vocabulary.encode(text.as_py().decode())
+            ids = vocabulary.encode(decoded(text.as_py()))
             rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                          hashlib.sha256(vocabulary.decode(ids)).hexdigest()))
         counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())

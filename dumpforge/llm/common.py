@@ -31,6 +31,11 @@ def measure_texts(docs: DataFrame, measure, *keep: str) -> DataFrame:
     return docs.select(*keep, once(F.col("text").cast("binary")).alias("_m")).select(*keep, "_m.*")
 
 
+def decoded(text: bytes) -> str:
+    """The text of some bytes; those that are no UTF-8 count as U+FFFD, as Python's own replacement has it."""
+    return text.decode(errors="replace")
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not among the ids of ``dropped``; rows without an id stay."""
     gone = dropped.select(F.col("doc_id").alias("_dropped_id"))

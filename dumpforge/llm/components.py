@@ -1,4 +1,4 @@
-"""Connected components of a link table, by joins that never gather a component."""
+"""Connected components of a link table, by joins that never need all links of a node in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from dumpforge.session import stored
 
 
+def with_lowest(spark: SparkSession, links: DataFrame, lowest) -> DataFrame:
+    """``links`` (u, v), which are stored, with m, the aggregate ``lowest`` over the links of u.
+
+    The aggregate is stored before the join.  Thus nothing but the join needs the links
+    by node, and adaptive execution can split those of a node with very many.
+    """
+    return links.join(stored(spark, links.groupBy("u").agg(lowest.alias("m")), "lowest"), "u")
+
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, root) for each node of ``links`` (a, b); root is the smallest node that can be reached.
@@ -21,12 +29,11 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = down.union(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u")
-        down = stored(spark, smaller.filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                      .union(lowest.select("u", F.col("m").alias("v"))).distinct(), "links")
+        larger = stored(spark, with_lowest(spark, both, F.least(F.min("v"), F.min("u"))).filter("v > u")
+                        .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        smaller = with_lowest(spark, larger, F.min("v"))
+        down = stored(spark, smaller.select(F.when(F.col("v") > F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"),
+                                            F.col("m").alias("v")).distinct(), "links")
         now = down.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"), F.expr("sum(xxhash64(v, u) % 1000003)")).first()
         if now == before:
             break

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from dumpforge.llm.bpe import vocabulary_file
-from dumpforge.llm.common import ids_and_texts, measure_texts
-from dumpforge.session import scratch_path
+from dumpforge.llm.common import decoded, ids_and_texts, measure_texts
+from dumpforge.session import scratch_path, stored
 
 _LOADED: dict[str, object] = {}
 
@@ -48,7 +48,7 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cach
     """Per row: doc_id, n_bytes (UTF-8) and n_tokens of its whole text; a null text is empty.
 
     Tokens are those of the ``tokenizers`` library without added begin or end
-    tokens.  ``cache`` is a shared folder; it is created if it doesn't exist and
+    tokens; bytes that are no UTF-8 count as U+FFFD.  ``cache`` is a shared folder; it is created if it doesn't exist and
     grows by the texts that are new to it.
     """
     content = vocabulary_file(spark, tokenizer_file)
@@ -58,7 +58,7 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cach
     def count(texts: pa.Array) -> pa.Array:
         encode, counts = _tokenizer(content.value).encode_batch_fast, []
         for start in range(0, len(texts), 64):
-            batch = [x.decode() for x in texts.slice(start, 64).to_pylist()]
+            batch = [decoded(x) for x in texts.slice(start, 64).to_pylist()]
             counts += [len(x.ids) for x in encode(batch, add_special_tokens=False)]
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
@@ -67,8 +67,10 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cach
     if known is not None:
         texts = texts.join(known, "digest", "left_anti")
     measure_texts(texts, count, "digest").write.mode("append").parquet(path)
+    # A text may have very many copies.  Spark can split them over tasks, as nothing else needs them by digest.
+    counts = stored(spark, _cached(spark, path), "known-counts")
     return (rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-            .join(_cached(spark, path), "digest").drop("digest"))
+            .join(counts, "digest").drop("digest"))
 
 
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dumpforge.llm import exact_dedup, simhash, suffix_dedup
-from dumpforge.llm.components import connected_components
+from dumpforge.llm.components import connected_components, with_lowest
+from dumpforge.session import stored
 from tests.conftest import assert_same_rows, duckdb_rows
 from tests.llm.conftest import by_id, prose
 
@@ -81,6 +82,14 @@ def test_connected_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200, 300: 200}
 
 
+def test_links_of_one_node_are_split(spark, many_tasks):
+    links = stored(spark, spark.range(1, 60_000, 1, 6).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("u"), F.col("id").alias("v")), "links")
+    found = with_lowest(spark, links, F.min("v"))
+    assert found.filter("u = 0 and m = 2").count() == 29_999
+    found.collect()
+    assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("crowd", [2000, 1])
 def test_repeated_passages(spark, docs, no_docs, texts, crowd):
     length, data = suffix_dedup.LENGTH, [(t or "").encode() for t in texts]

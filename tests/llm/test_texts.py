@@ -238,3 +238,24 @@ def test_code_lengths_do_not_depend_on_chunks(monkeypatch, spark, sf001):
     whole = model.code_lengths(text)
     monkeypatch.setattr(language, "_CHUNK", 7)
     assert abs(model.code_lengths(text) - whole).max() < 1e-2
+
+
+def test_bytes_that_are_no_utf8(spark):
+    # Made-up damaged text: a byte that starts a character without its end.
+    table = spark.sql("SELECT * FROM VALUES (1L, CAST(X'61C320FF62' AS STRING)), (2L, 'plain') AS t(doc_id, text)")
+    mended = spark.createDataFrame([(1, b"a\xc3 \xffb".decode(errors="replace")), (2, "plain")], "doc_id bigint, text string")
+    content = bpe.vocabulary_file(spark, _ranks())
+    assert by_id(bpe.encoded(table, content)) == by_id(bpe.encoded(mended, content))
+    assert by_id(bpe.encoding_digests(table, content)) == by_id(bpe.encoding_digests(mended, content))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found, expected = (by_id(token_counts.token_counts(spark, t, path, scratch_path(spark, "test-cache"))) for t in (table, mended))
+    assert {i: r["n_tokens"] for i, r in found.items()} == {i: r["n_tokens"] for i, r in expected.items()}
+    assert found[1]["n_bytes"] == 5
+
+
+def test_copies_of_one_text_are_split(spark, many_tasks):
+    table = spark.range(0, 40_000, 1, 6).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_counts.token_counts(spark, table, path, scratch_path(spark, "test-cache"))
+    assert len(found.collect()) == 40_000
+    assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
