@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,10 +108,52 @@ def test_repeated_passages(spark, docs, no_docs, texts, crowd):
     assert suffix_dedup.repeated_spans(spark, no_docs).count() == 0
 
 
+def repeated_places(texts: list[bytes], length: int) -> set[tuple[int, int]]:
+    times = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    return {(d, i) for d, t in enumerate(texts) for i in range(len(t) - length + 1) if times[t[i:i + length]] > 1}
+
+
+def test_stored_index_takes_later_batches(spark):
+    shared = [prose(i, 30).encode() for i in range(20, 24)]
+    data = [prose(30 + i, 60).encode() + shared[i % 4] + prose(60 + i, 10).encode() for i in range(12)] + [b"", shared[0]]
+    expected = repeated_places(data, 60)
+    index, levels = None, []
+    for first, last in ((0, 3), (3, 8), (8, 9), (9, 14)):
+        before, new = (spark.createDataFrame([(i, data[i]) for i in range(*span)], "doc_id int, data binary") for span in ((0, first), (first, last)))
+        index = suffix_dedup.SuffixIndex(spark, index.levels, index.matches) if index else suffix_dedup.SuffixIndex(spark)
+        found = suffix_dedup.repeated_windows(spark, new, 60, 16, 1, index=index, earlier=before).collect()
+        levels.append([size for size, _ in index.levels])
+        places = {(r["doc_id"], r["start"] + i) for r in found for i in range(r["windows"])}
+        assert places == {p for p in repeated_places(data[:last], 60) if p[0] >= first}
+    assert levels == [[1], [2], [2, 1], [4]] and places <= expected
+
+
+def test_rows_without_an_id_and_with_a_repeated_one(spark):
+    shared = prose(9, 100)
+    texts = [shared + " end", "start " + shared, prose(10, 90), prose(10, 90), None, "x" + shared]
+    rows = spark.createDataFrame(list(zip([None, None, 5, 5, 5, 5], texts)), "doc_id bigint, text string")
+    found = suffix_dedup.repeated_spans(spark, rows).collect()
+    kept = Counter((r["doc_id"], suffix_dedup.cut(bytes(r["data"]), r["windows"])[0]) for r in found)
+    assert kept == Counter([(None, b" end"), (None, b"start "), (5, b""), (5, b""), (5, b""), (5, b"x")])
+
+
+def test_equal_hashes_are_checked_by_bytes():
+    rng = random.Random(6)
+    data = bytes(rng.choice(b"ab") for _ in range(400))
+    at = np.array(sorted(rng.sample(range(390), 300)))
+    times = Counter(data[i:i + 7] for i in at)
+    expected = [times[data[i:i + 7]] > 1 for i in at]
+    right = np.array([hash(data[i:i + 7]) for i in at])
+    for hashes in (right, right % 5, np.zeros(len(at))):
+        assert suffix_dedup.occur_again(data, at, hashes, 7).tolist() == expected
+    assert suffix_dedup.occur_again(b"", at[:0], right[:0], 7).tolist() == []
+
+
 def test_report_of_repeats_reads_whole_texts(spark, tmp_path):
-    shared = prose(9, 200)
-    spark.createDataFrame([(1, shared + " end"), (2, "start " + shared), (3, None)], "doc_id bigint, text string").write.parquet(
-        os.path.join(tmp_path, "documents.parquet"))
+    shared, short = prose(9, 200), prose(8, 200)[:399]
+    texts = [shared + " end", "start " + shared, None, "a" + short, "b" + short, "c" + short + "!", "d" + short + "!"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(os.path.join(tmp_path, "documents.parquet"))
     found = by_id(suffix_dedup.repeat_report(spark, str(tmp_path)))
-    assert [found[i]["n_removed"] for i in (1, 2, 3)] == [len(shared), len(shared), 0]
-    assert found[1]["kept_sha256"] == hashlib.sha256(b" end").hexdigest()
+    assert [found[i]["n_removed"] for i in range(7)] == [len(shared), len(shared), 0, 0, 0, 400, 400]
+    assert found[0]["kept_sha256"] == hashlib.sha256(b" end").hexdigest()
+    assert [found[i]["kept_text"] for i in range(7)] == [" end", "start ", "", texts[3], texts[4], "c", "d"]
