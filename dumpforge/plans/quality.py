@@ -186,11 +186,6 @@ def users_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_users(tables.users(spark, folder))
 
 
-def merge_user_snapshots(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge new snapshots into a stored current-user table (idempotent)."""
-    return latest_users(stored.unionByName(snapshots.select(*stored.columns)))
-
-
 def thread_roots_of(posts: DataFrame) -> DataFrame:
     """Root and depth of every post by pointer jumping (NULL for posts on a cycle).
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpforge.operators import merge
+from dumpforge.operators import stored_table
+from dumpforge.operators.counts import count_votes
 from dumpforge.plans.post_table import post_table
-from dumpforge.plans.quality import latest_users, merge_user_snapshots
+from dumpforge.plans.quality import latest_users
 from dumpforge.schemas import POST_TABLE_COLUMNS
 from dumpforge.session import scratch_path
 from dumpforge.sources.csv_sink import SITE_COLUMN, read_post_table_csv, site_folder, write_post_table_csv
@@ -40,15 +41,17 @@ def refresh_sites(fresh: DataFrame, path: str, sites: list[str]) -> None:
         spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(site_folder(spark, path, site))
 
 
-def merge_users(spark: SparkSession, store: str, snapshots: DataFrame) -> DataFrame:
-    """Merge user snapshots into the current users stored at ``store``, and return those; a new store starts with them.
+def merge_users(spark: SparkSession, path: str, snapshots: DataFrame) -> DataFrame:
+    """Merge user snapshots into the current users stored at ``path``, and return those; a new path starts with them.
 
     The newest snapshot of a user stays, so the same snapshots again change nothing.
     """
-    found = merge.versions(spark, store)
-    if not found:
-        merge.init_store(store, latest_users(snapshots), "users")
-    else:
-        users, batches = merge.read_version(spark, store, found[-1])
-        merge.write_version(store, found[-1] + 1, merge_user_snapshots(users, snapshots), batches)
-    return merge.current(spark, store)
+    known = snapshots.where(F.col("Id").isNotNull())
+    stored_table.merge(path, known, ["SourceId", "Id"], lambda old, new: latest_users(old.unionByName(new)))
+    return stored_table.read(spark, path)
+
+
+def merge_vote_counts(spark: SparkSession, path: str, votes: DataFrame, batch_id: str) -> DataFrame:
+    """Add a batch of vote rows to the counts per post stored at ``path``, and return those; the same batch again changes nothing."""
+    stored_table.add(path, count_votes(votes), ["SourceId", "PostId"], batch_id)
+    return stored_table.read(spark, path)

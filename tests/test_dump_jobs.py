@@ -8,13 +8,13 @@ import pytest
 from conftest import assert_same_rows
 
 from dumpforge.functions.text import digits_value, valid_timestamp
-from dumpforge.operators import merge
+from dumpforge.operators import stored_table
 from dumpforge.plans import community, dumps, links
 from dumpforge.session import scratch_path, shared_dir
 from dumpforge.sources.csv_sink import read_post_table_csv
 from dumpforge.sources.xml_document import DumpReader
 from dumpforge.sources.xml_lines import classify_lines
-from dumpforge.streaming import jobs, store
+from dumpforge.streaming import jobs
 
 LINES = "SourceId string, file string, line_no bigint, line string"
 FILES = {"Posts.xml": "posts", "Users.xml": "users", "Votes.xml": "votes", "Comments.xml": "comments", "Badges.xml": "badges"}
@@ -128,23 +128,6 @@ def test_site_post_table_writes_its_output_and_report(spark):
     assert [tuple(r) for r in report.collect()] == [("a", "Posts.xml", "4")]
 
 
-def test_upserts_match_null_keys_and_replace_replays(spark):
-    path = scratch_path(spark, "test-store")
-    store.ensure_store(spark, path, "k string, n bigint")
-    sink = store.upsert_sink(path, ["k"])
-
-    def batch(query: str, epoch: int, rows):
-        spark.sparkContext.setLocalProperty("sql.streaming.queryId", query)
-        sink(spark.createDataFrame(rows, "k string, n bigint"), epoch)
-        return sorted((tuple(r) for r in merge.current(spark, path).collect()), key=repr)
-
-    assert batch("q", 0, [(None, 1), ("a", 1)]) == [("a", 1), (None, 1)]
-    assert batch("q", 1, [(None, 2)]) == [("a", 1), (None, 2)]
-    assert batch("q", 1, [(None, 3)]) == [("a", 1), (None, 3)]
-    # Another query's first batch has the same number and still counts.
-    assert batch("other", 0, [("b", 4)]) == [("a", 1), ("b", 4), (None, 3)]
-
-
 def test_daily_votes_with_null_kinds_over_two_runs(spark):
     base = scratch_path(spark, "test-daily")
     schema = "SourceId string, VoteTypeId string, CreationDate string"
@@ -152,7 +135,7 @@ def test_daily_votes_with_null_kinds_over_two_runs(spark):
         spark.createDataFrame([("s", None, "2020-01-01T00:00:00.000"), ("s", "2", "2020-01-01T00:00:00.000")], schema).write.parquet(
             f"{base}/in/{i}")
         jobs.stream_daily_votes(spark, f"{base}/in", schema, f"{base}/store", f"{base}/checkpoint").awaitTermination()
-    assert_same_rows(merge.current(spark, f"{base}/store").select("SourceId", "day", "VoteTypeId", "votes").collect(),
+    assert_same_rows(stored_table.read(spark, f"{base}/store").select("SourceId", "day", "VoteTypeId", "votes").collect(),
                      [("s", "2020-01-01", None, 2), ("s", "2020-01-01", "2", 2)])
 
 
