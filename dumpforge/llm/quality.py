@@ -6,11 +6,12 @@ together, step by step in one fixed order, and the last step is taken before the
 exact binomial test can no longer vouch for the allowed false rejections of all
 rules together.  Testing in a fixed order needs no correction among the steps; the
 error probability is divided by the number of strata.  A small part of it is kept
-for testing each rule alone, so that one rule that good texts often fail does not
-hold up the others.
+for testing each rule alone, in case good texts often fail the rule that comes first.
+One of these orders is used for a stratum, never cutoffs from several, as only those
+of one order are tested together.
 
-What the bound covers: with probability 1 - ``ERROR``, no rule rejects more than
-``MAX_FALSE_REJECTION`` of the good documents of any stratum that has enough labels
+What the bound covers: with probability 1 - ``ERROR``, the rules together reject at
+most ``MAX_FALSE_REJECTION`` of the good documents of any stratum that has enough labels
 of its own (447 with four strata).  Smaller strata are tested on their labels
 together, with those of the next larger strata if that is still too few; for them
 the bound holds for the pooled documents, not for each stratum, and a cutoff is
@@ -45,7 +46,7 @@ CUTOFFS = {
     "repeat_share": (0.45, 0.40, 0.35, 0.30, 0.25, 0.20, 0.15, 0.10),
     "dup_line_share": (0.90, 0.80, 0.70, 0.60, 0.50, 0.40, 0.30, 0.20, 0.10),
 }
-#: The share of good documents that a rule may reject, and the probability that any rule exceeds it.
+#: The share of a stratum's good documents that the rules may reject, and the probability that any stratum exceeds it.
 MAX_FALSE_REJECTION = 0.01
 ERROR = 0.05
 #: The part of the error probability for tightening all rules together; the rest is for each rule alone.
@@ -126,15 +127,16 @@ def _paths() -> list[tuple[float, list[dict[str, float]]]]:
 
 
 def _certified(rows: list[dict], max_false_rejection: float, error: float) -> dict[str, float]:
-    """The tightest cutoff per rule that the labels of ``rows`` together can vouch for."""
-    best: dict[str, float] = {}
+    """The cutoffs that the labels of ``rows`` can vouch for together: as many rules as possible, as tight as possible."""
+    best, reached = {}, (0, 0.0)
     for p, (part, steps) in enumerate(_paths()):
-        passed = {}
+        passed, done = {}, 0
         for i, cuts in enumerate(steps):
             if binomial_tail(sum(r[f"{p}_{i}"] for r in rows), sum(r["n"] for r in rows), max_false_rejection) > part * error:
                 break
-            passed = cuts
-        best |= {rule: min(cut, best.get(rule, cut)) for rule, cut in passed.items()}
+            passed, done = cuts, i + 1
+        if (len(passed), done / len(steps)) > reached:
+            best, reached = passed, (len(passed), done / len(steps))
     return best
 
 

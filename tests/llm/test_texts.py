@@ -87,6 +87,29 @@ def test_small_strata_get_cutoffs(spark):
     assert ("es", "symbol_share", tightest) in two
 
 
+def test_all_rules_together_keep_the_bound():
+    """Made-up strata in which every rule alone would reject almost the allowed share of good documents."""
+    import numpy as np
+
+    rng, cuts, wrong, used = np.random.default_rng(3), quality.CUTOFFS, 0, 0
+
+    def rejected(shares: dict, cutoffs: dict) -> int:
+        return int(np.any([shares[rule] > cut for rule, cut in cutoffs.items()], axis=0).sum()) if cutoffs else 0
+
+    def sample(n: int) -> dict:
+        # Of the good documents 0.7% lie above each rule's tightest cutoff, others for each rule, up to its loosest.
+        return {rule: np.where(rng.random(n) < 0.007, rng.uniform(min(c), max(c) + 0.05, n), 0) for rule, c in cuts.items()}
+
+    truth = sample(400_000)
+    for _ in range(200):
+        labelled = sample(6000)
+        row = {"n": 6000} | {f"{p}_{i}": rejected(labelled, step) for p, (_, steps) in enumerate(quality._paths()) for i, step in enumerate(steps)}
+        chosen = quality._certified([row], 0.01, 0.05)
+        used += len(chosen) > 0
+        wrong += rejected(truth, chosen) > 0.01 * 400_000
+    assert used == 200 and wrong <= 0.05 * 200
+
+
 def test_binomial_tail():
     assert abs(quality.binomial_tail(0, 10, 0.1) - 0.9**10) < 1e-12
     assert abs(quality.binomial_tail(1, 3, 0.5) - 0.5) < 1e-12
