@@ -3,8 +3,9 @@
 Each language has a tree of byte contexts with the counts of what follows them.
 The cost of a byte is the code length that its longest known context gives it;
 where a context hasn't seen the byte, an escape to the next shorter one is paid.
-After learning, the trees are frozen into one table of costs, and a text belongs
-to the language that codes it in the fewest bits.
+After learning, the trees are frozen into tables of costs, which hold every context
+and byte seen in the sample and nothing else, and a text belongs to the language that
+codes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ from dumpforge.llm.common import column, measure_texts
 ORDER = 3
 #: Documents to learn from per language, chosen by a hash of their id; others are not needed.
 SAMPLE = 1500
-#: Contexts of the highest order that are kept, those seen most.
-CONTEXTS = 6000
 _CHUNK = 1 << 20
 
 
-def _grams(data: bytes) -> np.ndarray:
-    """Each byte with the three before it as one number; a text begins after spaces."""
-    b = np.frombuffer(b" " * ORDER + data, dtype=np.uint8).astype(np.uint32)
+def _joined(data: bytes) -> np.ndarray:
+    """Each byte from the fourth on with the three before it, as one number."""
+    b = np.frombuffer(data, dtype=np.uint8).astype(np.uint32)
     return (b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]
 
 
+def _grams(data: bytes) -> np.ndarray:
+    """The numbers of all bytes of a text, which begins after spaces."""
+    return _joined(b" " * ORDER + data)
+
+
 def gram_counts(rows: DataFrame) -> DataFrame:
     """(lang, gram, n): how often each byte follows each context in ``rows`` (lang, text)."""
 
@@ -47,57 +51,66 @@ def gram_counts(rows: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``wanted`` among the sorted ``keys``, and which of them are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class Order:
+    """Code lengths after contexts of one length, for all languages at once.
+
+    A string is a context and the byte after it, as one number.  ``strings`` and
+    ``contexts`` are those seen in any language, with a row of bits for each: what the
+    byte costs, and what it costs to escape to the next shorter context.
+    """
+
+    def __init__(self, strings: np.ndarray, lang: np.ndarray, n: np.ndarray, langs: int, shorter):
+        self.strings, own = np.unique(strings, return_inverse=True)
+        counts = np.zeros((len(self.strings), langs))
+        np.add.at(counts, (own, lang), n)
+        self.contexts, of_string = np.unique(self.strings >> 8, return_inverse=True)
+        kinds, total = np.zeros((2, len(self.contexts), langs))
+        np.add.at(kinds, of_string, counts > 0)
+        np.add.at(total, of_string, counts)
+        # A language that never saw the context escapes for nothing.
+        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
+        seen = counts / np.maximum(total + kinds, 1)[of_string]
+        self.chances = np.where(counts > 0, seen, escape[of_string] * shorter(self.strings))
+        self.bits, self.escape_bits = (-np.log2(x).astype(np.float32) for x in (self.chances, escape))
+
+
 class FrozenModel:
-    """Code lengths of every byte after every kept context, for all languages at once."""
+    """The code lengths of all contexts seen, by languages."""
 
     def __init__(self, langs: list[str], of_gram: np.ndarray, lang: np.ndarray, n: np.ndarray):
-        self.langs = langs
-        used = np.unique((of_gram[:, None] >> np.array([24, 16, 8, 0])) & 255)
-        self.symbol = np.full(256, len(used), dtype=np.int64)  # the last symbol stands for all unseen bytes
-        self.symbol[used] = np.arange(len(used))
-        self.size = size = len(used) + 1
-        a, b, c, d = (self.symbol[(of_gram >> s) & 255] for s in (24, 16, 8, 0))
-        shape = (len(langs), size)
-        costs = np.full(shape, 1.0 / size)
-        costs = self._mixed(np.zeros(len(n), dtype=np.int64), 1, lang, d, n, costs[None])[0][None]
-        costs = self._mixed(c, size, lang, d, n, np.broadcast_to(costs, (size, *shape)))
-        pair = b * size + c
-        pairs, own = np.unique(pair, return_inverse=True)
-        costs_2 = self._mixed(own, len(pairs), lang, d, n, costs[pairs % size])
-        triple = pair + a * size * size
-        triples, own = np.unique(triple, return_inverse=True)
-        seen = np.bincount(own, weights=n)
-        most = np.sort(np.argsort(-seen, kind="stable")[:CONTEXTS])
-        place = np.full(len(triples), -1)
-        place[most] = np.arange(len(most))
-        keep = place[own] >= 0
-        at_pair = np.searchsorted(pairs, triples[most] % (size * size))
-        costs_3 = self._mixed(place[own][keep], len(most), lang[keep], d[keep], n[keep], costs_2[at_pair])
-        # The node of each context of three symbols: its own, or that of its last two, or of its last.
-        last_two = np.tile(np.arange(size), size)
-        last_two[pairs] = size + np.arange(len(pairs))
-        self.node = np.tile(last_two, size).astype(np.int32)
-        self.node[triples[most]] = size + len(pairs) + np.arange(len(most))
-        table = -np.log2(np.concatenate([costs, costs_2, costs_3]))
-        self.bits = np.ascontiguousarray(table.transpose(0, 2, 1).reshape(-1, len(langs)).astype(np.float32))
-
-    @staticmethod
-    def _mixed(context: np.ndarray, contexts: int, lang: np.ndarray, symbol: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probabilities per context, language and symbol, escaping to those of the shorter context."""
-        counts = np.zeros(shorter.shape if len(shorter) == contexts else (contexts, *shorter.shape[1:]))
-        np.add.at(counts, (context, lang, symbol), n)
-        kinds = (counts > 0).sum(axis=2, keepdims=True)
-        total = counts.sum(axis=2, keepdims=True) + kinds
-        return np.where(total > 0, np.where(counts > 0, counts, kinds * shorter) / np.maximum(total, 1), shorter)
+        self.langs, self.orders = langs, []
+        grams = of_gram.astype(np.uint32)
+        for order in range(ORDER + 1):
+            mask = np.uint32((1 << 8 * (order + 1)) - 1)
+            self.orders.append(Order(grams & mask, lang, n, len(langs), self._shorter))
+
+    def _shorter(self, strings: np.ndarray) -> np.ndarray | float:
+        """The chances of the last byte of each string after a context that is one byte shorter; all of these were seen."""
+        if not self.orders:
+            return 1 / 256
+        last = self.orders[-1]
+        return last.chances[_found(last.strings, strings & np.uint32((1 << 8 * len(self.orders)) - 1))[0]]
 
     def code_lengths(self, data: bytes) -> np.ndarray:
         """The bits that each language needs for the whole text."""
         total = np.zeros(len(self.langs))
         for start in range(0, len(data), _CHUNK):
             before = (b" " * ORDER + data[:start])[-ORDER:] if start < ORDER else data[start - ORDER:start]
-            s = self.symbol[np.frombuffer(before + data[start:start + _CHUNK], dtype=np.uint8)]
-            node = self.node[(s[:-3] * self.size + s[1:-2]) * self.size + s[2:-1]]
-            total += self.bits[node * self.size + s[3:]].sum(axis=0, dtype=np.float64)
+            left = _joined(before + data[start:start + _CHUNK])
+            for i, order in reversed(list(enumerate(self.orders))):
+                left = left & np.uint32((1 << 8 * (i + 1)) - 1)
+                at, seen = _found(order.strings, left)
+                total += order.bits[at[seen]].sum(axis=0, dtype=np.float64)
+                left = left[~seen]
+                at, seen = _found(order.contexts, left >> 8)
+                total += order.escape_bits[at[seen]].sum(axis=0, dtype=np.float64)
+            total += 8 * len(left)
         return total
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from dumpforge.llm import bpe, language, licenses, mixing, pii, quality, token_counts
@@ -255,6 +257,38 @@ def test_languages_of_held_out_texts(spark, sf01, docs, no_docs, texts):
     assert {r["lang_pred"] for r in by_id(language.languages(spark, docs, None)).values()} == {"und"}
 
 
+def plain_code_length(samples: list[bytes], data: bytes) -> float:
+    """Prediction by partial matching, one byte after the other."""
+    follows = defaultdict(Counter)
+    for sample in samples:
+        padded = b"   " + sample
+        for i in range(3, len(padded)):
+            for order in range(4):
+                follows[padded[i - order:i]][padded[i]] += 1
+    bits, padded = 0.0, b"   " + data
+    for i in range(3, len(padded)):
+        for order in (3, 2, 1, 0):
+            seen = follows.get(padded[i - order:i])
+            if seen:
+                whole = seen.total() + len(seen)
+                if padded[i] in seen:
+                    bits -= math.log2(seen[padded[i]] / whole)
+                    break
+                bits -= math.log2(len(seen) / whole)
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_plain_matching(spark):
+    samples = {"a": [prose(1, 60), "ab", ""], "b": [prose(2, 40).upper(), "é日本"]}
+    table = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate((k, t) for k, own in samples.items() for t in own)], "doc_id int, lang string, text string")
+    model = language.learn(spark, table)
+    for text in ("", "a", prose(3, 50), prose(4, 20).upper(), "日本é!", "\0\0"):
+        expected = [plain_code_length([t.encode() for t in samples[k]], text.encode()) for k in model.langs]
+        assert model.code_lengths(text.encode()).tolist() == pytest.approx(expected, rel=1e-5)
+
+
 def test_code_lengths_do_not_depend_on_chunks(monkeypatch, spark, sf001):
     model = language.learn(spark, spark.read.parquet(os.path.join(sf001, "documents.parquet")))
     text = prose(1, 300).encode()
