@@ -53,6 +53,11 @@ def question_tags(posts: DataFrame) -> DataFrame:
                     F.explode(tag_list("Tags")).alias("tag")).distinct()
 
 
+def unanswered_questions_of(posts: DataFrame) -> DataFrame:
+    targets = answer_links(posts).select(S, F.col("ParentId").alias("QuestionId"))
+    return question_ids(posts).join(targets, [S, "QuestionId"], "left_anti")
+
+
 def answers_per_question_of(posts: DataFrame) -> DataFrame:
     counts = answer_links(posts).groupBy(S, F.col("ParentId").alias("QuestionId")).agg(
         F.count(F.lit(1)).alias("answers"))
@@ -79,6 +84,21 @@ def accepted_answer_check_of(posts: DataFrame) -> DataFrame:
     return joined.select(S, "QuestionId", "AcceptedAnswerId", status.alias("status"))
 
 
+def question_answer_pairs_of(posts: DataFrame) -> DataFrame:
+    accepted = posts.where(F.col("Id").isNotNull() & F.col("AcceptedAnswerId").isNotNull()) \
+        .select(S, F.col("Id").alias("QuestionId"), F.col("AcceptedAnswerId").alias("AnswerId"),
+                F.lit(True).alias("accepted")).distinct()
+    return question_answer_links(posts).join(accepted, [S, "QuestionId", "AnswerId"], "left").select(
+        S, "AnswerId", "QuestionId", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
+
+
+def net_votes(votes: DataFrame) -> DataFrame:
+    """(SourceId, PostId, net): upvotes minus downvotes of posts that have either."""
+    vt = F.col("VoteTypeId")
+    return votes.where(F.col("PostId").isNotNull() & vt.isin(UP_VOTE, DOWN_VOTE)) \
+        .groupBy(S, "PostId").agg((F.count_if(vt == UP_VOTE) - F.count_if(vt == DOWN_VOTE)).alias("net"))
+
+
 def tag_counts_of(posts: DataFrame) -> DataFrame:
     return question_tags(posts).groupBy(S, "tag").agg(F.count(F.lit(1)).alias("questions"))
 
@@ -92,20 +112,12 @@ def answers_per_question(spark: SparkSession, folder: str) -> DataFrame:
 
 def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Questions no answer row points at."""
-    posts = tables.posts(spark, folder)
-    targets = answer_links(posts).select(S, F.col("ParentId").alias("QuestionId"))
-    return question_ids(posts).join(targets, [S, "QuestionId"], "left_anti")
+    return unanswered_questions_of(tables.posts(spark, folder))
 
 
 def question_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each (answer, question) parent link to a real question, flagged when accepted."""
-    posts = tables.posts(spark, folder)
-    pairs = question_answer_links(posts)
-    accepted = posts.where(F.col("Id").isNotNull() & F.col("AcceptedAnswerId").isNotNull()) \
-        .select(S, F.col("Id").alias("QuestionId"), F.col("AcceptedAnswerId").alias("AnswerId"),
-                F.lit(True).alias("accepted")).distinct()
-    return pairs.join(accepted, [S, "QuestionId", "AnswerId"], "left").select(
-        S, "AnswerId", "QuestionId", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
+    return question_answer_pairs_of(tables.posts(spark, folder))
 
 
 def accepted_answer_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,11 +155,7 @@ def top_posts_by_net_votes(spark: SparkSession, folder: str, k: int = 10) -> Dat
     """Per site, posts ranked by upvotes minus downvotes; ties kept."""
     posts = tables.posts(spark, folder).where(F.col("Id").isNotNull()) \
         .select(S, F.col("Id").alias("PostId")).distinct()
-    vt = F.col("VoteTypeId")
-    net = tables.votes(spark, folder).where(F.col("PostId").isNotNull() & vt.isin(UP_VOTE, DOWN_VOTE)) \
-        .groupBy(S, "PostId").agg(
-            (F.count_if(vt == UP_VOTE) - F.count_if(vt == DOWN_VOTE)).alias("net"))
-    scored = posts.join(net, [S, "PostId"], "left").select(
+    scored = posts.join(net_votes(tables.votes(spark, folder)), [S, "PostId"], "left").select(
         S, "PostId", F.coalesce(F.col("net"), F.lit(0)).cast("bigint").alias("net"))
     return top_k_with_ties(scored, [S], "net", k).select(S, "PostId", "net", "rank")
 

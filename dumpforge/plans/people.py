@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dumpforge.functions.text import signed_integer_value, valid_or_null
+from dumpforge.functions.text import epoch_seconds, signed_integer_value, valid_or_null
 from dumpforge.operators.ranking import rank_in_group
 from dumpforge.plans.community import active_months, question_answer_links, question_tags
 from dumpforge.plans.quality import latest_users
@@ -127,6 +127,43 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     return user_retention_of(active_months(tables.posts(spark, folder), tables.comments(spark, folder)))
 
 
+def badge_effect_of(badges: DataFrame, posts: DataFrame, days: int = 30, end: str = "2024-07-01T00:00:00.000") -> DataFrame:
+    """Per site and badge: its earners, and their posts in the ``days`` before and after they first earned it.
+
+    Earners whose time after the badge isn't wholly before ``end``, when the dump was made, don't count.
+    Time is cut into slots as long as the window.  A post goes to its own slot and those next to it, so that a
+    running count within one user's slot sees all posts around a badge, and a user with very many posts is
+    dealt out over their slots.
+    """
+    window = days * 86_400_000
+
+    def instant(c: str):
+        return F.round(epoch_seconds(c) * 1000).cast("bigint")
+
+    def slot(c: str):
+        return F.floor(F.col(c) / window)
+
+    earned = badges.where(F.col("Name").isNotNull() & F.col("UserId").isNotNull()).groupBy(S, "UserId", "Name") \
+        .agg(F.min(instant("Date")).alias("at")).where(F.col("at") + window <= instant(F.lit(end)))
+    # The least date is taken over all rows of a post, whoever owns them.
+    written = posts.where(F.col("Id").isNotNull()).groupBy(S, "Id").agg(
+        F.min(instant("CreationDate")).alias("at"), F.collect_set("OwnerUserId").alias("owners")) \
+        .where(F.col("at").isNotNull()).select(S, F.explode("owners").alias("UserId"), "at")
+    both = earned.select(S, "UserId", "Name", "at", slot("at").alias("slot"), F.lit(0).alias("post")).unionByName(
+        written.select(S, "UserId", F.lit(None).cast("string").alias("Name"), "at",
+                       F.explode(F.sequence(slot("at") - 1, slot("at") + 1)).alias("slot"), F.lit(1).alias("post")))
+    by_time = Window.partitionBy(S, "UserId", "slot").orderBy("at")
+    around = both.select(S, "Name", F.coalesce(F.sum("post").over(by_time.rangeBetween(-window, -1)), F.lit(0)).alias("before"),
+                         F.sum("post").over(by_time.rangeBetween(0, window - 1)).alias("after"))
+    return around.where(F.col("Name").isNotNull()).groupBy(S, "Name").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("before").alias("posts_before"), F.sum("after").alias("posts_after"))
+
+
+def badge_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether people post more or less once they have a badge."""
+    return badge_effect_of(tables.badges(spark, folder), tables.posts(spark, folder))
+
+
 # Tag experts in plain SQL over the stored tables.
 TAG_EXPERTS_SQL = """
         WITH a AS (SELECT * FROM qa_posts WHERE PostTypeId = '2' AND Id IS NOT NULL),
@@ -152,3 +189,18 @@ USER_RETENTION_SQL = """
              n AS (SELECT SourceId, cohort, datediff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS later,
                           count(*) AS users FROM c GROUP BY ALL)
         SELECT *, users / max(users) FILTER (WHERE later = 0) OVER (PARTITION BY SourceId, cohort) FROM n"""
+
+# Posts around the first award of a badge in plain SQL over the stored tables.
+BADGE_EFFECT_SQL = """
+        WITH e AS (SELECT SourceId, Name, UserId, min(try_cast(Date AS TIMESTAMP)) AS t FROM qa_badges
+                   WHERE regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
+                   AND Name IS NOT NULL AND UserId IS NOT NULL GROUP BY ALL),
+             w AS (SELECT SourceId, Id, min(try_cast(CreationDate AS TIMESTAMP)) AS made FROM qa_posts
+                   WHERE regexp_full_match(CreationDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
+                   AND Id IS NOT NULL GROUP BY ALL),
+             o AS (SELECT DISTINCT p.SourceId, p.Id, OwnerUserId, made FROM qa_posts p JOIN w ON w.SourceId = p.SourceId AND w.Id = p.Id),
+             n AS (SELECT e.SourceId, e.Name, e.UserId, count(*) FILTER (WHERE made >= t - INTERVAL 720 HOUR AND made < t) AS before,
+                          count(*) FILTER (WHERE made >= t AND made < t + INTERVAL 720 HOUR) AS after
+                   FROM e LEFT JOIN o ON o.SourceId = e.SourceId AND OwnerUserId = UserId
+                   WHERE t + INTERVAL 720 HOUR <= TIMESTAMP '2024-07-01' GROUP BY ALL)
+        SELECT SourceId, Name, count(*), CAST(sum(before) AS BIGINT), CAST(sum(after) AS BIGINT) FROM n GROUP BY ALL"""

@@ -39,3 +39,5 @@ POST_TABLE_DDL = ", ".join(
 ACCEPT_VOTE, UP_VOTE, DOWN_VOTE = "1", "2", "3"
 BOUNTY_START_VOTE, BOUNTY_CLOSE_VOTE = "8", "9"
 QUESTION_TYPE, ANSWER_TYPE = "1", "2"
+# The user that a site's own doings are booked on.
+SYSTEM_USER = "-1"

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows, spark_rows
 from dumpforge.operators.ranking import top_k_with_ties
-from dumpforge.plans import community, people, quality
+from dumpforge.plans import community, people, quality, routing
 
 SQL = {
     "tag_counts": (community.tag_counts, community.TAG_COUNTS_SQL),
@@ -30,6 +30,8 @@ SQL = {
     "null_key_report": (quality.null_key_report, quality.NULL_KEY_REPORT_SQL),
     "tag_experts": (people.tag_experts, people.TAG_EXPERTS_SQL),
     "user_retention": (people.user_retention, people.USER_RETENTION_SQL),
+    "badge_effect": (people.badge_effect, people.BADGE_EFFECT_SQL),
+    "question_routing": (routing.question_routing, routing.QUESTION_ROUTING_SQL),
 }
 
 

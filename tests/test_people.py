@@ -72,3 +72,18 @@ def test_user_retention(spark):
     commented = spark.createDataFrame([("s", "a", "2021-01-09T00:00:00.000")], dated.format("UserId"))
     assert rows(people.user_retention_of(community.active_months(wrote, commented))) == [
         ("s", "2020-11", 0, 2, 1.0), ("s", "2020-11", 2, 1, 0.5), ("t", "2021-02", 0, 1, 1.0)]
+
+
+def test_badge_effect(spark):
+    # Made up: posts exactly 30 days before, at, and 30 days after the first award; a repeated award; one too close to the end.
+    badges = spark.createDataFrame([("s", "b", "u", "2020-03-01T12:00:00.000"), ("s", "b", "u", "2020-05-01T00:00:00.000"),
+                                    ("s", "b", "v", "2020-03-01T12:00:00.000"), ("s", "late", "u", "2024-06-01T00:00:00.001"),
+                                    ("s", "just", "u", "2024-06-01T00:00:00.000"), ("s", "b", None, "2020-03-01T12:00:00.000"),
+                                    ("s", "odd", "u", "soon")], "SourceId string, Name string, UserId string, Date string")
+    wrote = spark.createDataFrame([("s", str(i), "u", at) for i, at in enumerate((
+        "2020-01-31T11:59:59.999", "2020-01-31T12:00:00.000", "2020-03-01T11:59:59.999", "2020-03-01T12:00:00.000",
+        "2020-03-31T11:59:59.999", "2020-03-31T12:00:00.000", None))] + [
+        # Stored twice, first by nobody at an earlier time.
+        ("s", "x", "u", "2021-01-01T00:00:00.000"), ("s", "x", None, "2020-03-02T00:00:00.000"), ("t", "1", "u", "2020-03-02T00:00:00.000")],
+        "SourceId string, Id string, OwnerUserId string, CreationDate string")
+    assert rows(people.badge_effect_of(badges, wrote)) == [("s", "b", 2, 2, 3), ("s", "just", 1, 0, 0)]
