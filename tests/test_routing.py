@@ -10,14 +10,16 @@ import pytest
 from dumpforge.plans import routing
 
 
-@pytest.mark.parametrize("growth", [1.5, 8])
-def test_best_by_tags_brute_force(spark, monkeypatch, growth):
+@pytest.mark.parametrize("growth,most,several", [(2, 3, True), (8, 200, False)])
+def test_best_by_tags_brute_force(spark, monkeypatch, growth, most, several):
     # Made-up scores: many ties, some below 0, and tags whose best experts differ.
+    steps, stored = [], routing.stored
     monkeypatch.setattr(routing, "GROWTH", growth)
+    monkeypatch.setattr(routing, "stored", lambda spark, df, label: steps.append(label) or stored(spark, df, label))
     draw = random.Random(5)
-    experts = [("s", f"t{t}", f"u{u}", draw.choice([-3, 0, 1, 1, 2, 5, draw.randrange(40)]))
+    experts = [("s", f"t{t}", f"u{u}", draw.choice([-3, 0, 1, *[draw.randrange(40)] * 5]))
                for t in range(5) for u in draw.sample(range(80), 50)]
-    sets = [("s", tags, places) for tags, places in ((["t0"], 1), (["t0", "t1"], 3), (["t1", "t2", "t3"], 2), (["t4"], 200), (["none"], 3))]
+    sets = [("s", tags, places) for tags, places in ((["t0"], 1), (["t0", "t1"], 3), (["t1", "t2", "t3"], 2), (["t4"], most), (["none"], 3))]
     expected = set()
     for site, tags, places in sets:
         sums = defaultdict(int)
@@ -30,6 +32,7 @@ def test_best_by_tags_brute_force(spark, monkeypatch, growth):
                                 spark.createDataFrame(experts, "SourceId string, tag string, UserId string, score bigint"))
     rows = [(r.SourceId, tuple(r.tags), r.UserId, r.score) for r in best.collect()]
     assert len(rows) == len(set(rows)) and set(rows) == expected
+    assert (steps.count("judged-tag-sets") > 1) == several
 
 
 def test_best_without_tag_sets(spark):
