@@ -228,20 +228,36 @@ def test_licenses_are_told_apart_by_name():
         assert index.met(licenses.plain_words(text.encode()), by_name=True).keys() == labels, text
 
 
+def test_whole_license_texts(spark):
+    for label, (text,) in licenses.LICENSE_TEXTS.items():
+        index = licenses.TemplateIndex(dict.fromkeys(licenses.template_words(), 1))
+        assert index.met(licenses.plain_words(text.encode()), by_name=True) == {label: 1.0}
+    # A made-up license of 3,000 words, as a whole, with a tenth of its words changed, cut to a third, and another text.
+    text = prose(7, 3000)
+    words = text.split()
+    changed = " ".join("other" if i % 10 == 0 else w for i, w in enumerate(words))
+    notes = [(0, prose(8, 5000) + " " + text + " " + prose(9, 700)), (1, changed), (2, " ".join(words[:1000])), (3, prose(10, 3000))]
+    own = {"house": [text + " " + " ".join(f"clause{i}" for i in range(2000))], "none": [""]}
+    found = by_id(licenses.license_notices(spark.createDataFrame(notes, "doc_id bigint, text string"), {"house": [text]}))
+    assert [found[i]["labels"] for i in range(4)] == ["house", "house", "", ""]
+    assert {r["labels"] for r in by_id(licenses.license_notices(spark.createDataFrame(notes, "doc_id bigint, text string"), own)).values()} == {""}
+
+
 def test_license_filters_lose_no_block():
     rng, words = random.Random(2), licenses.template_words()
     index = licenses.TemplateIndex({w: rng.randint(0, 50) for w in words})
-    for _ in range(400):
-        text = rng.choices(words, k=rng.randint(1, 200))
+    templates = [(label, licenses.plain_words(t.encode())) for label, texts in licenses.TEMPLATES.items() for t in texts]
+    for i in range(400):
+        # Every other text has the words of one template, so that long ones are met too.
+        chosen = words if i % 2 else rng.choice(templates)[1]
+        text = rng.choices(words, k=rng.randint(0, 300)) + rng.choices(chosen, k=rng.randint(1, 600)) + rng.choices(words, k=rng.randint(0, 300))
         expected = {}
-        for start in range(0, max(1, len(text) - licenses.STEP), licenses.STEP):
-            block = set(text[start:start + 2 * licenses.STEP])
-            for label, templates in licenses.TEMPLATES.items():
-                for t in templates:
-                    wanted = set(licenses.plain_words(t.encode()))
-                    share = len(wanted & block) / len(wanted)
-                    if share >= licenses.CONTAINMENT:
-                        expected[label] = max(share, expected.get(label, 0))
+        for label, template in templates:
+            step, wanted = licenses.step_for(len(template)), set(template)
+            for start in range(0, max(1, len(text) - step), step):
+                share = len(wanted.intersection(text[start:start + 2 * step])) / len(wanted)
+                if share >= licenses.CONTAINMENT:
+                    expected[label] = max(share, expected.get(label, 0))
         assert index.met(text) == expected
 
 
