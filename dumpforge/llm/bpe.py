@@ -97,6 +97,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.decimals = {rank: str(rank) for rank in self.token_bytes}
         self.longest = max(map(len, ranks))
         self.split = regex.compile(SPLIT)
         self.known_pairs: dict[tuple[int, int], bool] = {}
@@ -205,7 +206,7 @@ def encoding_digests(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id",
         vocabulary, rows = _vocabulary(ranks.value), []
         for text in texts:
             ids = vocabulary.encode(decoded(text.as_py()))
-            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            rows.append((len(ids), hashlib.sha256(",".join(map(vocabulary.decimals.__getitem__, ids)).encode()).hexdigest(),
                          hashlib.sha256(vocabulary.decode(ids)).hexdigest()))
         counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
