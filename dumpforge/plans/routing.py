@@ -9,10 +9,9 @@ that, and the others go on with more experts per tag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dumpforge.operators.ranking import rank_in_group
 from dumpforge.plans.community import question_tags, unanswered_questions_of
 from dumpforge.plans.people import post_owners, tag_experts_of
 from dumpforge.schemas import QUESTION_TYPE, SYSTEM_USER
@@ -24,11 +23,28 @@ S = "SourceId"
 GROWTH = 8
 
 
+#: How many experts are compared within one row, about.
+TOGETHER = 64
+
+
+def _first_places(users: Column, places: Column) -> Column:
+    """The elements (score, UserId) with the highest scores, as many as ``places``, and all that tie with the last."""
+
+    def first(ordered: Column) -> Column:
+        return F.filter(ordered, lambda u: u["score"] >= F.coalesce(F.get(ordered, places - 1)["score"], F.lit(0)))
+
+    # A lambda's argument is found once, however often it is used.
+    return F.transform(F.array(F.sort_array(users, asc=False)), first)[0]
+
+
 def best_by_tags(spark: SparkSession, tag_sets: DataFrame, experts: DataFrame) -> DataFrame:
     """(SourceId, tags, UserId, score): per set of tags, the users with the highest sums of scores above 0.
 
     ``tag_sets`` has SourceId, tags and ``places``: as many users are found, and all that tie with
-    the last.  ``experts`` has SourceId, tag, UserId and score.  The result is exact.
+    the last.  ``experts`` has SourceId, tag, UserId and score, once for each tag and user.  The result is exact.
+
+    The experts of a tag bring their scores under all tags along, so sums are known where a set
+    meets them, and only those who may take a place are shuffled.
     """
     group = [S, "tags"]
     experts = stored(spark, experts, "tag-scores")
@@ -38,23 +54,29 @@ def best_by_tags(spark: SparkSession, tag_sets: DataFrame, experts: DataFrame) -
     levels = stored(spark, good.groupBy(S, "tag", "score").agg(F.count(F.lit(1)).alias("n"))
                     .select(S, "tag", "score", F.sum("n").over(up_to).alias("depth")), "tag-score-levels")
     placed = stored(spark, good.join(levels, [S, "tag", "score"]), "placed-experts")
+    scores = experts.groupBy(S, "UserId").agg(F.map_from_entries(F.collect_list(F.struct("tag", "score"))).alias("scores"))
     waiting, found = stored(spark, tag_sets, "tag-sets"), []
     depth = GROWTH * (waiting.agg(F.max("places")).first()[0] or 1)
+
+    def total(user: Column) -> Column:
+        return F.aggregate("tags", F.lit(0).cast("bigint"), lambda sum_, tag: sum_ + F.coalesce(user["scores"][tag], F.lit(0)))
+
     while not waiting.isEmpty():
-        by_tag = waiting.select(*group, F.explode("tags").alias("tag"))
-        candidates = by_tag.join(placed.where(F.col("depth") <= depth), [S, "tag"]).select(*group, "UserId").distinct()
-        sums = candidates.withColumn("tag", F.explode("tags")).join(experts, [S, "tag", "UserId"]) \
-            .groupBy(*group, "UserId").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
+        by_tag = waiting.select(*group, "places", F.explode("tags").alias("tag"))
+        lists = placed.where(F.col("depth") <= depth).select(S, "tag", "UserId").join(scores, [S, "UserId"]) \
+            .groupBy(S, "tag", F.pmod(F.xxhash64("UserId"), F.lit(depth // TOGETHER + 1)).alias("_list")) \
+            .agg(F.collect_list(F.struct("UserId", "scores")).alias("users"))
+        sums = F.filter(F.transform("users", lambda u: F.struct(total(u).alias("score"), u["UserId"].alias("UserId"))), lambda u: u["score"] > 0)
+        best = by_tag.join(lists, [S, "tag"]).select(*group, "places", _first_places(sums, F.col("places")).alias("best")) \
+            .groupBy(*group, "places").agg(F.array_distinct(F.flatten(F.collect_list("best"))).alias("best")) \
+            .select(*group, _first_places(F.col("best"), F.col("places")).alias("best"))
         unseen = levels.where(F.col("depth") > depth).groupBy(S, "tag").agg(F.max("score").alias("next"))
-        limits = by_tag.join(unseen, [S, "tag"], "left").groupBy(*group).agg(F.coalesce(F.sum("next"), F.lit(0)).alias("limit"))
-        ranked = rank_in_group(stored(spark, sums, "tag-set-sums"), group, "score").join(waiting, group) \
-            .where(F.col("rank") <= F.col("places"))
-        ranked = stored(spark, ranked.select(*group, "UserId", "score"), "best-by-tags")
-        last = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("last"))
-        done = (F.col("limit") == 0) | ((F.coalesce("n", F.lit(0)) >= F.col("places")) & (F.col("last") > F.col("limit")))
-        judged = stored(spark, waiting.join(limits, group).join(last, group, "left")
-                        .select(*group, "places", F.coalesce(done, F.lit(False)).alias("done")), "judged-tag-sets")
-        found.append(ranked.join(judged.where("done"), group, "left_semi"))
+        limits = by_tag.join(unseen, [S, "tag"], "left").groupBy(*group, "places").agg(F.coalesce(F.sum("next"), F.lit(0)).alias("limit"))
+        full = (F.size("best") >= F.col("places")) & (F.element_at("best", -1)["score"] > F.col("limit"))
+        done = (F.col("limit") == 0) | F.coalesce(full, F.lit(False))
+        judged = stored(spark, limits.join(best, group, "left").select(*group, "places", done.alias("done"), F.when(done, F.col("best")).alias("best")),
+                        "judged-tag-sets")
+        found.append(judged.where("done").select(*group, F.inline("best")).select(*group, "UserId", "score"))
         waiting, depth = judged.where("NOT done").select(*group, "places"), depth * GROWTH
     result = found[0] if found else experts.select(S, F.array("tag").alias("tags"), "UserId", "score").limit(0)
     for more in found[1:]:

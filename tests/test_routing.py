@@ -38,3 +38,21 @@ def test_best_by_tags_brute_force(spark, monkeypatch, growth, most, several):
 def test_best_without_tag_sets(spark):
     none = spark.createDataFrame([], "SourceId string, tags array<string>, places int")
     assert routing.best_by_tags(spark, none, spark.createDataFrame([], "SourceId string, tag string, UserId string, score bigint")).collect() == []
+
+
+def test_only_possible_places_are_stored(spark, monkeypatch):
+    # Made-up scores: many experts of two tags, which many sets share.
+    sizes, stored = {}, routing.stored
+
+    def counted(spark, df, label):
+        result = stored(spark, df, label)
+        sizes[label] = result.count()
+        return result
+
+    monkeypatch.setattr(routing, "stored", counted)
+    experts = [("s", f"t{u % 2}", f"u{u}", u + 1) for u in range(60)]
+    sets = [("s", [f"t{i % 2}", f"x{i}"], 2) for i in range(50)]
+    best = routing.best_by_tags(spark, spark.createDataFrame(sets, "SourceId string, tags array<string>, places int"),
+                                spark.createDataFrame(experts, "SourceId string, tag string, UserId string, score bigint"))
+    assert {(r.tags[0], r.UserId, r.score) for r in best.collect()} == {("t0", "u58", 59), ("t0", "u56", 57), ("t1", "u59", 60), ("t1", "u57", 58)}
+    assert best.count() == 100 and max(sizes.values()) <= 60
