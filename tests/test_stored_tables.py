@@ -68,3 +68,10 @@ def test_appended_batches_of_two_queries(spark, tmp_path):
         sinks.append_sink(path)(spark.createDataFrame([("a", None, n)], SCHEMA), epoch)
     spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert sorted(r["n"] for r in sinks.read_appended(spark, path, SCHEMA).collect()) == [1, 3, 4]
+
+
+def test_rows_after_a_batch_without_any(spark, tmp_path):
+    sink = sinks.upsert_sink(str(tmp_path / "rows"), ["k", "l"])
+    for epoch, rows_ in enumerate(([], [("a", None, 1)])):
+        sink(spark.createDataFrame(rows_, SCHEMA), epoch)
+    assert_same_rows(rows(spark, str(tmp_path / "rows")), [("a", None, 1)])
