@@ -34,9 +34,8 @@ def _stored_parts(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _replace(rows: DataFrame, path: str) -> None:
-    """Write the parts that ``rows`` has. They are stored elsewhere first, since they were made from the old ones."""
-    merged = stored(rows.sparkSession, rows, "merged-parts")
-    merged.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    """Write the parts that ``rows`` has. They may be made from the old ones, which go only when all new ones are written."""
+    rows.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
 
 
 def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -69,8 +68,12 @@ def upsert(path: str, batch: DataFrame, key: Sequence[str]) -> None:
     merge(path, batch, key, newer)
 
 
-def add(path: str, batch: DataFrame, key: Sequence[str], batch_id: str) -> None:
-    """Add the counts of ``batch``, all columns but the key, to those stored; a batch that is there already changes nothing."""
+def add(path: str, batch: DataFrame, key: Sequence[str], batch_id: str, series: str | None = None) -> None:
+    """Add the counts of ``batch``, all columns but the key, to those stored; a batch that is there already changes nothing.
+
+    Batches whose ids begin with ``series`` come one after the other, and only the last one may
+    come again.  So parts remember just that one of them, however many there are.
+    """
     spark, counts = batch.sparkSession, [c for c in batch.columns if c not in key]
     batch = stored(spark, batch.select("*", _part(key)), "batch")
     old = _stored_parts(spark, path)
@@ -79,5 +82,6 @@ def add(path: str, batch: DataFrame, key: Sequence[str], batch_id: str) -> None:
     if not lacking:
         return
     rows = batch if old is None else old.select(*batch.columns).unionByName(batch)
-    batches = F.broadcast(spark.createDataFrame([(p, [*known.get(p, []), batch_id]) for p in lacking], "part int, batches array<string>"))
+    kept = {p: [b for b in known.get(p, []) if series is None or not b.startswith(series)] for p in lacking}
+    batches = F.broadcast(spark.createDataFrame([(p, [*kept[p], batch_id]) for p in lacking], "part int, batches array<string>"))
     _replace(rows.where(F.col("part").isin(lacking)).groupBy("part", *key).agg(*[F.sum(c).alias(c) for c in counts]).join(batches, "part"), path)

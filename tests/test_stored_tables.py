@@ -75,3 +75,12 @@ def test_rows_after_a_batch_without_any(spark, tmp_path):
     for epoch, rows_ in enumerate(([], [("a", None, 1)])):
         sink(spark.createDataFrame(rows_, SCHEMA), epoch)
     assert_same_rows(rows(spark, str(tmp_path / "rows")), [("a", None, 1)])
+
+
+def test_parts_remember_the_last_batch_of_a_series(spark, tmp_path):
+    path, batch = str(tmp_path / "counts"), spark.createDataFrame([("a", None, 1)], SCHEMA)
+    stored_table.add(path, batch, ["k", "l"], "by hand")
+    for i in (0, 1, 1, 2, 2):
+        stored_table.add(path, batch, ["k", "l"], f"stream:{i}", "stream:")
+    assert rows(spark, path) == [("a", None, 4)]
+    assert [r["batches"] for r in spark.read.parquet(path).collect()] == [["by hand", "stream:2"]]
