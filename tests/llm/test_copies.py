@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -108,6 +109,12 @@ def test_repeated_passages(spark, docs, no_docs, texts, crowd):
     assert suffix_dedup.repeated_spans(spark, no_docs).count() == 0
 
 
+def test_texts_are_shuffled_once_for_both_joins(spark, docs, many_tasks):
+    found = suffix_dedup.repeated_spans(spark, docs)
+    found.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\d+, data#\d+\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def repeated_places(texts: list[bytes], length: int) -> set[tuple[int, int]]:
     times = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     return {(d, i) for d, t in enumerate(texts) for i in range(len(t) - length + 1) if times[t[i:i + length]] > 1}
